@@ -36,7 +36,8 @@ def filter_numeric_rows(training_rows: DataFrame, block_rows: int = DEFAULT_BLOC
 
 def to_features_label(rows: DataFrame, line_col: str = "line") -> DataFrame:
     """Replace the line by features (all fields but the last) and a one-value label."""
-    values = F.transform(numeric_fields(line_col), lambda f: trim_ctl(f).cast("double"))
+    # try_cast: the optimizer may evaluate this before the numeric filter on other lines.
+    values = F.transform(numeric_fields(line_col), lambda f: trim_ctl(f).try_cast("double"))
     with_v = rows.withColumn("_v", values)
     return (with_v
             .withColumn("features", F.slice("_v", 1, F.size("_v") - 1))
