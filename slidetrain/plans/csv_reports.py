@@ -140,3 +140,35 @@ def run_sample_content_duplicates(spark: SparkSession, tables_dir: str) -> DataF
 
 def run_parse_stats_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_stats_files(read_table(spark, tables_dir, "training_rows"))
+
+
+# ---- reference SQL (DuckDB), used by the tests -----------------------------
+
+# Kept numeric CSV lines: every field (trailing empty fields dropped) a plain decimal.
+FILTER_NUMERIC_ROWS_SQL = r"""
+WITH l AS (SELECT DISTINCT file, line_no, line FROM training_rows),
+f AS (SELECT *, string_split(regexp_replace(line, ',+$', ''), ',') AS fs FROM l)
+SELECT row_number() OVER (ORDER BY file, line_no) - 1 AS pos, file, line_no, line
+FROM f
+WHERE list_bool_and(list_transform(fs, lambda x: regexp_matches(x, '^[\x00-\x20]*[-+]?[0-9]*\.?[0-9]+[\x00-\x20]*$')))
+"""
+
+CSV_TO_SAMPLES_SQL = "WITH k AS (" + FILTER_NUMERIC_ROWS_SQL + r"""),
+v AS (SELECT pos, list_transform(string_split(regexp_replace(line, ',+$', ''), ','),
+        lambda x: CAST(regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE)) AS vs FROM k)
+SELECT pos, vs[1:len(vs) - 1] AS features, [vs[len(vs)]] AS label FROM v
+"""
+
+SPLIT_TRAIN_VALIDATION_SQL = "WITH s AS (" + CSV_TO_SAMPLES_SQL + """)
+SELECT pos, CASE WHEN pos < floor((SELECT count(*) FROM s) * 0.8) THEN 'train' ELSE 'validation' END AS split
+FROM s
+"""
+
+LABEL_BASELINE_MSE_SQL = "WITH s AS (" + CSV_TO_SAMPLES_SQL + """),
+p AS (SELECT pos, label[1] AS y,
+             CASE WHEN pos < floor((SELECT count(*) FROM s) * 0.8) THEN 'train' ELSE 'validation' END AS split
+      FROM s),
+m AS (SELECT avg(y) AS baseline FROM p WHERE split = 'train')
+SELECT split, count(*) AS n, avg(y) AS label_mean, any_value(baseline) AS baseline, avg((y - baseline) ^ 2) AS mse
+FROM p, m GROUP BY split
+"""

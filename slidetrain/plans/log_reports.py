@@ -122,3 +122,14 @@ def run_run_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_training_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training_throughput(_history(spark, tables_dir))
+
+
+# ---- reference SQL (DuckDB), used by the tests -----------------------------
+
+RUN_DURATIONS_SQL = """
+WITH l AS (SELECT DISTINCT run_id, seq, logged_at, line FROM train_log_lines)
+SELECT run_id, count(*) AS lines, min(logged_at) AS started, max(logged_at) AS ended,
+       (epoch_us(max(logged_at)) - epoch_us(min(logged_at))) / 1e6 AS seconds,
+       bool_or(starts_with(line, 'Saving model to: ')) AS finished
+FROM l GROUP BY run_id
+"""

@@ -163,3 +163,43 @@ def run_windows_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_assign_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch_summary(assign_batches(_windows(spark, tables_dir), 1000))
+
+
+# ---- reference SQL (DuckDB), used by the tests -----------------------------
+
+def _tokens_sql() -> str:
+    from slidetrain.plans.token_reports import PARSE_TOKEN_LINES_SQL
+    return f"WITH t AS ({PARSE_TOKEN_LINES_SQL})"
+
+
+# Windows of 4 over the global token sequence.
+SLIDING_WINDOWS_SQL = _tokens_sql() + """
+, w AS (
+  SELECT pos, [token_id, lead(token_id, 1) OVER o, lead(token_id, 2) OVER o, lead(token_id, 3) OVER o] AS context,
+         lead(token_id, 4) OVER o AS target
+  FROM t WINDOW o AS (ORDER BY pos)
+)
+SELECT pos, context, target FROM w WHERE target IS NOT NULL
+"""
+
+BIGRAM_COUNTS_SQL = _tokens_sql() + """
+, p AS (SELECT token_id AS prev_id, lead(token_id) OVER (ORDER BY pos) AS next_id FROM t)
+SELECT prev_id, next_id, count(*) AS pairs FROM p WHERE next_id IS NOT NULL GROUP BY ALL
+"""
+
+ASSIGN_BATCHES_SQL = "WITH w AS (" + SLIDING_WINDOWS_SQL + """)
+SELECT pos // 1000 AS batch_id, min(pos) AS first_pos, max(pos) AS last_pos, count(*) AS rows
+FROM w GROUP BY ALL
+"""
+
+TOP_TARGETS_SQL = "WITH w AS (" + SLIDING_WINDOWS_SQL + """), c AS (
+  SELECT target AS token_id, count(*) AS windows FROM w GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY windows DESC, token_id) AS INTEGER) AS rank, token_id, windows,
+       windows / (SELECT count(*) FROM w) AS share
+FROM c ORDER BY windows DESC, token_id LIMIT 20
+"""
+
+REPEATED_WINDOWS_SQL = "WITH w AS (" + SLIDING_WINDOWS_SQL + """)
+SELECT context, target, count(*) AS occurrences, min(pos) AS first_pos
+FROM w GROUP BY ALL HAVING count(*) >= 2
+"""
