@@ -31,12 +31,17 @@ def block_of(seq_col: str, block_rows: int):
 
 def dense_positions(df: DataFrame, key_cols: Sequence[str], seq_col: str,
                     pos_col: str = "pos", restart_cols: Sequence[str] = (),
-                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                    block_rows: int = DEFAULT_BLOCK_ROWS, materialize: bool = True) -> DataFrame:
     """Add ``pos_col``: the number of rows before each row in (key_cols, seq_col) order.
 
     Rows must be unique in (key_cols, seq_col) and seq_col must be integral.
     With ``restart_cols`` (a prefix of ``key_cols``) numbering restarts at 0
     for every distinct value of those columns.
+
+    The ranked rows are needed twice (block sizes and the final join), so by
+    default they are checkpointed once to the shared checkpoint folder; the
+    upstream parse then runs a single time and the checkpoint keeps the block
+    partitioning, so the join shuffles only the small offsets table.
     """
     if block_rows < 1:
         raise ValueError("block_rows must be at least 1")
@@ -47,8 +52,10 @@ def dense_positions(df: DataFrame, key_cols: Sequence[str], seq_col: str,
     blocked = df.withColumn("_blk", block_of(seq_col, block_rows))
     ranked = blocked.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(seq_col)))
-    # Block sizes come from the ranked rows themselves: the aggregate reuses the
-    # window's partitioning, so the input is scanned and shuffled only once.
+    if materialize:
+        from slidetrain.session import materialize as checkpointed
+        ranked = checkpointed(ranked)
+    # Block sizes come from the ranked rows themselves, reusing their partitioning.
     counts = ranked.groupBy(*keys, "_blk").agg(F.max("_rn").cast("bigint").alias("_cnt"))
     before = (Window.partitionBy(*restart).orderBy(*keys, "_blk")
               .rowsBetween(Window.unboundedPreceding, -1))

@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove reliable checkpoint files once their DataFrames are garbage collected.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -64,6 +66,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def materialize(df):
+    """Cut lineage by writing ``df`` to the shared checkpoint folder (survives executor loss).
+
+    The checkpointed plan keeps its partitioning, so a later aggregate or join on
+    the same keys does not shuffle it again.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's outputs, below the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
