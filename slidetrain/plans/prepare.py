@@ -30,6 +30,7 @@ from slidetrain.operators.ordinal import DEFAULT_BLOCK_ROWS, dense_positions
 from slidetrain.operators.windows import sliding_windows
 from slidetrain.plans.samples import make_samples
 from slidetrain.session import checkpoint_dir, read_table, run_dir, table_path
+from slidetrain.session import materialize as checkpointed
 from slidetrain.sources.embeddings import classify_embedding_lines, latest_embeddings
 from slidetrain.sources.lines import distinct_lines, read_line_table, unique_lines
 from slidetrain.sources.tokens import classify_token_lines, parse_token_lines
@@ -66,9 +67,8 @@ def parse_inputs(token_lines: DataFrame, embedding_lines: DataFrame,
     emb = emb.select("file", "line_no", "token_id", "embedding", "reason",
                      F.when(F.col("reason") != "ok", F.col("line")).alias("line"))
     if materialize:
-        checkpoint_dir(token_lines.sparkSession)
-        tok = tok.checkpoint(eager=True)
-        emb = emb.checkpoint(eager=True)
+        tok = checkpointed(tok)
+        emb = checkpointed(emb)
     return ParsedInputs(tok, emb)
 
 
@@ -221,7 +221,7 @@ def run_export_packed_samples(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_export_samples_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = csv_sample_lines(_embedded(spark, tables_dir))
     out = run_dir(spark, "csv")
-    lines = lines.checkpoint(eager=True) if checkpoint_dir(spark) else lines
+    lines = checkpointed(lines)
     write_csv_in_order(lines, out)
     return lines
 
