@@ -70,16 +70,11 @@ def materialize(df):
     """Cut lineage by writing ``df`` to the shared checkpoint folder (survives executor loss).
 
     The checkpointed plan keeps its partitioning, so a later aggregate or join on
-    the same keys does not shuffle it again. The input is persisted while the
-    checkpoint is written, so it is computed once rather than twice.
+    the same keys does not shuffle it again. An eager checkpoint computes the
+    input once, in the job that writes the files.
     """
-    from pyspark import StorageLevel
     checkpoint_dir(df.sparkSession)
-    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return persisted.checkpoint(eager=True)
-    finally:
-        persisted.unpersist()
+    return df.checkpoint(eager=True)
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
