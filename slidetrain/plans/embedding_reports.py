@@ -85,3 +85,37 @@ def run_embedding_width_check(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_embedding_dim_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embedding_dim_stats(latest_embeddings(_valid(spark, tables_dir)))
+
+
+# ---- reference SQL (DuckDB), used by the tests -----------------------------
+
+# Valid embedding lines: two TAB fields (trailing empty fields dropped), a padded
+# 32-bit id, and one or more numeric pieces inside optional brackets.
+VALID_EMBEDDINGS_SQL = r"""
+WITH e AS (
+  SELECT DISTINCT file, line_no, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS fs
+  FROM embedding_lines
+), p AS (
+  SELECT file, line_no,
+         CASE WHEN len(fs) = 2 AND regexp_matches(fs[1], '^[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*$')
+              THEN TRY_CAST(regexp_replace(fs[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS INTEGER) END AS token_id,
+         list_transform(string_split(regexp_replace(regexp_replace(regexp_replace(
+             regexp_replace(fs[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^\[', ''), '\]$', ''), ',+$', ''), ','),
+             lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS pieces
+  FROM e
+), v AS (
+  SELECT file, line_no, token_id, list_transform(pieces, lambda x: CAST(x AS DOUBLE)) AS embedding
+  FROM p
+  WHERE token_id IS NOT NULL AND list_bool_and(list_transform(pieces, lambda x: regexp_matches(x,
+        '^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$')))
+)
+"""
+
+LATEST_EMBEDDINGS_SQL = VALID_EMBEDDINGS_SQL + """
+SELECT token_id, arg_max(embedding, (file, line_no)) AS embedding, count(*) AS lines
+FROM v GROUP BY token_id
+"""
+
+PARSE_EMBEDDING_LINES_SQL = VALID_EMBEDDINGS_SQL + """
+SELECT row_number() OVER (ORDER BY file, line_no) - 1 AS pos, file, line_no, token_id, embedding FROM v
+"""
