@@ -172,3 +172,45 @@ m AS (SELECT avg(y) AS baseline FROM p WHERE split = 'train')
 SELECT split, count(*) AS n, avg(y) AS label_mean, any_value(baseline) AS baseline, avg((y - baseline) ^ 2) AS mse
 FROM p, m GROUP BY split
 """
+
+CSV_REJECT_REPORT_SQL = r"""
+WITH l AS (SELECT DISTINCT file, line_no, line FROM training_rows),
+f AS (SELECT file, line, string_split(regexp_replace(line, ',+$', ''), ',') AS fs FROM l),
+k AS (
+  SELECT file,
+         list_bool_and(list_transform(fs, lambda x: regexp_matches(x, '^[\x00-\x20]*[-+]?[0-9]*\.?[0-9]+[\x00-\x20]*$'))) AS kept,
+         regexp_matches(line, '^[\x00-\x20]*$') AS blank, len(fs) - 1 AS width
+  FROM f
+), per AS (
+  SELECT file, count(*) AS lines, count(*) FILTER (WHERE kept) AS kept, count(*) FILTER (WHERE NOT kept) AS dropped,
+         count(*) FILTER (WHERE NOT kept AND blank) AS blank
+  FROM k GROUP BY file
+), wc AS (SELECT file, width, count(*) AS n FROM k WHERE kept GROUP BY ALL),
+top AS (SELECT file, arg_max(width, n * 4294967296 - width) AS modal_width, CAST(sum(n) - max(n) AS BIGINT) AS off_width
+        FROM wc GROUP BY file)
+SELECT file, lines, kept, dropped, blank, modal_width, coalesce(off_width, 0) AS off_width
+FROM per LEFT JOIN top USING (file)
+"""
+
+PARSE_STATS_FILES_SQL = """
+WITH l AS (SELECT DISTINCT file, line_no, line FROM training_rows WHERE suffix(file, '/stats.txt')),
+p AS (
+  SELECT file, line_no, regexp_extract(line, '^([^:]*): ([0-9]+)$', 1) AS name,
+         TRY_CAST(regexp_extract(line, '^([^:]*): ([0-9]+)$', 2) AS BIGINT) AS value
+  FROM l WHERE regexp_matches(line, '^([^:]*): ([0-9]+)$')
+), a AS (
+  SELECT file,
+    arg_max(value, line_no) FILTER (WHERE name = 'numEmbeddings' AND value IS NOT NULL) AS num_embeddings,
+    arg_max(value, line_no) FILTER (WHERE name = 'numTokens' AND value IS NOT NULL) AS num_tokens,
+    arg_max(value, line_no) FILTER (WHERE name = 'numWindows' AND value IS NOT NULL) AS num_windows,
+    arg_max(value, line_no) FILTER (WHERE name = 'windowSize' AND value IS NOT NULL) AS window_size,
+    arg_max(value, line_no) FILTER (WHERE name = 'embeddingDim' AND value IS NOT NULL) AS embedding_dim,
+    arg_max(value, line_no) FILTER (WHERE name = 'numBatches' AND value IS NOT NULL) AS num_batches
+  FROM p GROUP BY file
+)
+SELECT f.file, num_embeddings, num_tokens, num_windows, window_size, embedding_dim, num_batches,
+  CASE WHEN num_windows IS NULL OR num_tokens IS NULL OR window_size IS NULL OR num_batches IS NULL THEN NULL
+       ELSE num_windows = greatest(num_tokens - window_size, 0) AND num_batches = (num_windows + 999) // 1000 END
+       AS consistent
+FROM (SELECT DISTINCT file FROM l) f LEFT JOIN a USING (file)
+"""

@@ -203,3 +203,36 @@ REPEATED_WINDOWS_SQL = "WITH w AS (" + SLIDING_WINDOWS_SQL + """)
 SELECT context, target, count(*) AS occurrences, min(pos) AS first_pos
 FROM w GROUP BY ALL HAVING count(*) >= 2
 """
+
+CONTEXT_NEXT_TOKEN_SQL = "WITH w AS (" + SLIDING_WINDOWS_SQL + """),
+ct AS (SELECT context, target, count(*) AS n FROM w GROUP BY ALL)
+SELECT context, CAST(sum(n) AS BIGINT) AS windows, count(*) AS distinct_targets,
+       arg_max(target, n * 4294967296 - target) AS top_target, max(n) AS top_count
+FROM ct GROUP BY context
+"""
+
+WINDOWS_PER_FILE_SQL = """
+WITH p AS (""" + __import__("slidetrain.plans.token_reports", fromlist=["x"]).VALID_TOKENS_SQL + """
+  SELECT file, row_number() OVER (PARTITION BY file ORDER BY line_no) - 1 AS k, token_id
+  FROM v WHERE token_id IS NOT NULL
+), w AS (
+  SELECT file, k AS start,
+         [token_id, lead(token_id, 1) OVER o, lead(token_id, 2) OVER o, lead(token_id, 3) OVER o] AS context,
+         lead(token_id, 4) OVER o AS target
+  FROM p WINDOW o AS (PARTITION BY file ORDER BY k)
+)
+SELECT file, start, context, target FROM w WHERE target IS NOT NULL
+"""
+
+WINDOW_SIZE_SWEEP_SQL = _tokens_sql() + """
+, s AS (SELECT unnest([1, 2, 3, 4, 6, 8]) AS w),
+ids AS (SELECT pos, list(token_id) OVER (ORDER BY pos ROWS BETWEEN CURRENT ROW AND 8 FOLLOWING) AS run FROM t),
+win AS (SELECT s.w, ids.run[1:s.w] AS ctx, ids.run[s.w + 1] AS tgt FROM ids, s WHERE len(ids.run) >= s.w + 1),
+pairs AS (SELECT w, ctx, tgt, count(*) AS c FROM win GROUP BY ALL),
+agg AS (SELECT w, CAST(sum(c) AS BIGINT) AS windows, count(*) AS distinct_pairs,
+               count(*) FILTER (WHERE c = 1) AS singleton_pairs FROM pairs GROUP BY w),
+ctxs AS (SELECT w, count(DISTINCT ctx) AS distinct_contexts FROM pairs GROUP BY w)
+SELECT CAST(s.w AS INTEGER) AS w, coalesce(windows, 0) AS windows, coalesce(distinct_contexts, 0) AS distinct_contexts,
+       coalesce(distinct_pairs, 0) AS distinct_pairs, coalesce(singleton_pairs, 0) AS singleton_pairs
+FROM s LEFT JOIN agg USING (w) LEFT JOIN ctxs USING (w)
+"""

@@ -34,16 +34,20 @@ def sf001():
     return os.path.join(data_dir(), "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_for(tables_dir: str):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf001):
+    return duck_for(sf001)
+
+
 def normalize(v, digits=9):
     if isinstance(v, float):
         if math.isnan(v):
