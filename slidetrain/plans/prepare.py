@@ -91,18 +91,19 @@ def write_stats(stats: DataFrame, path: str) -> None:
 def prepare_samples(spark: SparkSession, token_path: str, embedding_path: str, output_path: str,
                     window_size: int = 4, embedding_dim: int = 4, batch_size: int = 1000,
                     quarantine: bool = False, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                    block_rows: int = DEFAULT_BLOCK_ROWS, input_format: str = "parquet") -> DataFrame:
     """Run sample preparation into ``output_path`` and return the statistics row.
 
     Strict mode (``quarantine=False``) fails on the first malformed line of either
     input before writing anything. Quarantine mode sets malformed lines aside in
     ``<out>/_quarantine`` and numbers windows over valid tokens only.
+    ``input_format="text"`` reads raw TSV files instead of line tables.
     """
     check_batch_size(batch_size)
     if window_size < 1:
         raise ValueError("window_size must be at least 1")
-    token_lines = read_line_table(spark, token_path)
-    embedding_lines = read_line_table(spark, embedding_path)
+    token_lines = read_line_table(spark, token_path, input_format)
+    embedding_lines = read_line_table(spark, embedding_path, input_format)
     parsed = parse_inputs(token_lines, embedding_lines)
     if not quarantine:
         bad = first_malformed(parsed)

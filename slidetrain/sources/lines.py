@@ -16,9 +16,46 @@ from pyspark.sql import functions as F
 LINE_KEY = ("file", "line_no")
 
 
-def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet line table; a missing path fails here, before any output is touched."""
-    return spark.read.parquet(path)
+def read_line_table(spark: SparkSession, path: str, input_format: str = "parquet",
+                    recursive: bool = True) -> DataFrame:
+    """Read a line table; a missing path fails here, before any output is touched.
+
+    ``input_format="parquet"`` reads a table of (file, line_no, line, ...) rows;
+    ``"text"`` reads raw text files and numbers their lines (``read_text_lines``).
+    """
+    if input_format == "parquet":
+        return spark.read.parquet(path)
+    if input_format == "text":
+        return read_text_lines(spark, path, recursive=recursive)
+    raise ValueError(f"unknown input format {input_format!r}")
+
+
+def read_text_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """Raw text files as (file, line_no, line), line_no zero-based within each file.
+
+    Spark reads large files in several splits and keeps no line numbers, so
+    lines are numbered in two steps: each split's lines are counted (the split
+    is named by file and byte offset), the running sum over a file's splits in
+    offset order gives every split its first line number, and inside a split
+    lines keep the order in which the reader produced them. Splits are bounded
+    by ``spark.sql.files.maxPartitionBytes``, so no step holds more than one
+    split; the numbered lines are checkpointed so both passes see the same read.
+    """
+    from pyspark.sql import Window
+
+    from slidetrain.session import materialize
+    raw = (spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path)
+           .select(F.col("value").alias("line"),
+                   F.col("_metadata.file_path").alias("file"),
+                   F.col("_metadata.file_block_start").alias("_start"),
+                   F.monotonically_increasing_id().alias("_seq")))
+    ranked = materialize(raw.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("file", "_start").orderBy("_seq"))))
+    splits = ranked.groupBy("file", "_start").agg(F.max("_rn").cast("bigint").alias("_n"))
+    earlier = Window.partitionBy("file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file", "_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    return (ranked.join(offsets, ["file", "_start"])
+            .select("file", (F.col("_off") + F.col("_rn") - 1).cast("bigint").alias("line_no"), "line"))
 
 
 def distinct_lines(df: DataFrame, key_cols: Sequence[str] = LINE_KEY,

@@ -130,3 +130,39 @@ def test_embed_unknown_count(spark):
     lookup = spark.createDataFrame([(1, [1.0, 2.0])], "token_id int, embedding array<double>")
     row = embed_windows(windows, lookup, 2, 2).collect()[0]
     assert row["unknown"] == 1 and row["features"] == [1.0, 2.0, 0.0, 0.0]
+
+
+def test_text_files_get_exact_line_numbers(spark, tmp_path):
+    from slidetrain.sources.lines import read_text_lines
+    expected = []
+    for k in range(3):
+        d = tmp_path / f"part{k}"
+        d.mkdir()
+        lines = [f"w{k}_{i}\t{i % 17}\t{i}" for i in range(2000 + 500 * k)] + ["", "odd line"]
+        (d / "data.tsv").write_text("\n".join(lines) + "\n")
+        expected += [(str(d / "data.tsv"), i, line) for i, line in enumerate(lines)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_text_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    def local(uri):
+        return "/" + uri.split(":", 1)[1].lstrip("/")
+    assert sorted((local(r["file"]), r["line_no"], r["line"]) for r in got) == sorted(expected)
+
+
+def test_csv_export_composes_with_text_training_reader(spark, tmp_path):
+    from slidetrain.plans.prepare import csv_sample_lines, write_csv_in_order
+    from slidetrain.sources.csv_rows import csv_to_samples
+    from slidetrain.sources.lines import read_text_lines
+    samples = spark.createDataFrame(
+        [(i, [0.5 * i, -1e-5, 1e20, -0.0], [float(i), 2.0]) for i in range(30)] +
+        [(30, [float("nan"), 1.0, 1.0, 1.0], [1.0, 1.0])],  # a non-finite row is left out
+        "pos bigint, features array<double>, label array<double>")
+    lines = csv_sample_lines(samples)
+    write_csv_in_order(lines, str(tmp_path / "csv"))
+    back = csv_to_samples(read_text_lines(spark, str(tmp_path / "csv"))).orderBy("pos").collect()
+    assert len(back) == 30
+    assert [r["label"][0] for r in back] == [float(i) for i in range(30)]
+    assert back[3]["features"] == [1.5, -1e-5, 1e20, 0.0]
