@@ -52,6 +52,9 @@ def embed_windows(windows: DataFrame, lookup: DataFrame, window_size: int = 4,
         raise ValueError("embedding_dim must be at least 1")
     w = window_size
     if broadcast is None:
+        # Materialise the lookup once: the size check and all w + 1 joins read this copy.
+        from slidetrain.session import materialize
+        lookup = materialize(lookup.select("token_id", "embedding"))
         broadcast = lookup_is_small(lookup, broadcast_max_rows)
     ids = windows.select("pos", *keep_cols,
                          *[F.col("context")[i].alias(f"_t{i}") for i in range(w)],
