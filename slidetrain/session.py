@@ -46,9 +46,10 @@ def build_session(master: str | None = None, app_name: str = "slidetrain",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset
-    (a local run or a test) a fresh local folder is chosen and registered,
-    so lineage cutting still works.
+    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset and
+    the master is local (a local run or a test) a fresh local folder is chosen
+    and registered; on a cluster a machine-local folder would not be shared,
+    so an unset setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -61,6 +62,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage "
+                             "(for example an HDFS or object-store path) for cluster runs")
         configured = tempfile.mkdtemp(prefix="slidetrain-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
