@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slidetrain.session import ship_package
+
 
 def pack_list_array(arr: pa.Array) -> pa.Array:
     """list<double> -> binary, 8 big-endian bytes per value; null stays null."""
@@ -67,9 +69,11 @@ def _unpack(arr: pa.Array) -> pa.Array:
 
 def pack_doubles(c) -> Column:
     """array<double> column -> big-endian float64 bytes."""
+    ship_package()
     return _pack(F.col(c) if isinstance(c, str) else c)
 
 
 def unpack_doubles(c) -> Column:
     """big-endian float64 bytes -> array<double> (null for a damaged length)."""
+    ship_package()
     return _unpack(F.col(c) if isinstance(c, str) else c)
