@@ -193,3 +193,117 @@ def test_packed_export_round_trips(spark, tables):
     assert joined.count() == emb.count()
     same_bits = (F.hex(F.col("features").cast("string")) == F.hex(F.col("f").cast("string")))
     assert joined.where(~same_bits | (F.col("batch_id") != F.floor(F.col("pos") / 1000))).count() == 0
+
+
+def test_packed_sample_profile(spark, tables):
+    raw = _pdf(spark, tables, "packed_samples")
+    dedup = raw.drop_duplicates(["run_id", "batch_id", "seq"]).copy()
+
+    def ok(r):
+        f, lab = _unpack(r["features"]), _unpack(r["label"])
+        return (f is not None and lab is not None and len(f) == 16 and len(lab) == 4
+                and all(math.isfinite(v) for v in f + lab))
+    dedup["ok"] = dedup.apply(ok, axis=1)
+    expected = []
+    for run, g in dedup.groupby("run_id"):
+        sizes = g.groupby("batch_id").size()
+        copies = len(raw[raw.run_id == run]) - len(g)
+        expected.append((run, len(g), len(sizes), int(sizes.max()), int((sizes < sizes.max()).sum()),
+                         int((~g.ok).sum()), copies, g.written_at.min(), g.written_at.max()))
+    assert rows_of(packed.run_packed_sample_profile(spark, tables).collect()) == rows_of(expected)
+
+
+def test_loss_curve_and_throughput(spark, tables):
+    h = pd.DataFrame(history_by_hand(_pdf(spark, tables, "train_log_lines")),
+                     columns=["run_id", "seq", "event", "epoch", "iteration", "value", "logged_at"])
+    loss = h[h.event == "epoch_loss"].sort_values("seq").groupby(["run_id", "epoch"]).last().reset_index()
+    sc = h[(h.event == "iteration_score") & h.epoch.notna()]
+    expected = []
+    for _, r in loss.iterrows():
+        g = sc[(sc.run_id == r.run_id) & (sc.epoch == r.epoch)]
+        fin = g.value[np.isfinite(g.value.astype(float))]
+        expected.append((r.run_id, int(r.epoch), float(r.value), len(g),
+                         float(fin.mean()) if len(fin) else None,
+                         int(g.iteration.max()) if len(g) else None))
+    assert rows_of(log_reports.run_loss_curve_per_run(spark, tables).collect()) == rows_of(expected)
+    thr = []
+    for run, g in h[h.event == "iteration_score"].groupby("run_id"):
+        first = g.sort_values("iteration").iloc[0]
+        last = g.sort_values("iteration").iloc[-1]
+        secs = (last.logged_at - first.logged_at).total_seconds()
+        thr.append((run, len(g), int(first.iteration), int(last.iteration), secs,
+                    (last.iteration - first.iteration) / secs if secs else None))
+    assert rows_of(log_reports.run_training_throughput(spark, tables).collect(), 6) == rows_of(thr, 6)
+
+
+def test_embedding_reports(spark, tables):
+    from slidetrain.plans import embedding_reports as er
+    parsed = er.run_parse_embedding_lines(spark, tables).toPandas()
+    bits = parsed.embedding.map(lambda v: struct.pack(f">{len(v)}d", *v))
+    parsed = parsed.assign(bits=bits)
+    expected = []
+    for tid, g in parsed.groupby("token_id"):
+        if g.bits.nunique() >= 2:
+            kept = g.sort_values("pos").embedding.iloc[-1]
+            expected.append((tid, len(g), g.bits.nunique(), list(kept)))
+    assert rows_of(er.run_embedding_conflicts(spark, tables).collect()) == rows_of(expected)
+    latest = parsed.sort_values("pos").groupby("token_id").last().reset_index()
+    finite = latest.embedding.map(lambda v: all(math.isfinite(x) for x in v))
+    width = latest.embedding.map(len)
+    checks = [(int(w), bool(f), int(((width == w) & (finite == f)).sum()),
+               int(latest.token_id[(width == w) & (finite == f)].min()))
+              for w, f in sorted(set(zip(width, finite)))]
+    assert rows_of(er.run_embedding_width_check(spark, tables).collect()) == rows_of(checks)
+    good = np.array([v for v, f, w in zip(latest.embedding, finite, width) if f and w == 4])
+    dims = [(k, len(good), good[:, k].mean(), good[:, k].std(ddof=1), good[:, k].min(), good[:, k].max())
+            for k in range(4)]
+    assert rows_of(er.run_embedding_dim_stats(spark, tables).collect(), 8) == rows_of(dims, 8)
+
+
+def test_window_model_scoring(spark, tables):
+    params = spark.read.parquet(f"{tables}/model_params.parquet")
+    m = load_model(params, "win-16-8-4")
+    emb = prepare.run_embed_windows(spark, tables).toPandas()
+    emb = emb[emb.features.map(len) == 16]
+    x = np.array(emb.features.tolist())
+    pred = m.predict(x)
+    got = {r["pos"]: r for r in models.run_predict_next_vectors(spark, tables).collect()}
+    assert set(got) == set(emb.pos)
+    for i, (pos, lab) in enumerate(zip(emb.pos, emb.label)):
+        r = got[pos]
+        assert np.allclose(r["prediction"], pred[i], atol=1e-12, equal_nan=True)
+        if len(lab) == 4:
+            se = float(((np.array(lab) - pred[i]) ** 2).mean())
+            assert (math.isnan(se) and math.isnan(r["se"])) or abs(r["se"] - se) <= 1e-12
+        else:
+            assert r["se"] is None
+    ok = emb[emb.label.map(len) == 4]
+    ok = ok.assign(batch=ok.pos // 1000,
+                   se=[float(((np.array(lab) - m.predict(np.array([f]))[0]) ** 2).mean())
+                       for f, lab in zip(ok.features, ok.label)])
+    expected = [(int(b), len(g), float(np.mean(g.se.values)), float(np.max(g.se.values))) for b, g in ok.groupby("batch")]
+    assert rows_of(models.run_mse_by_batch(spark, tables).collect(), 8) == rows_of(expected, 8)
+
+
+def test_mse_by_split(spark, tables):
+    params = spark.read.parquet(f"{tables}/model_params.parquet")
+    s = csv_reports.run_csv_to_samples(spark, tables).toPandas().sort_values("pos")
+    cut = math.floor(len(s) * 0.8)
+    s = s.assign(split=np.where(s.pos < cut, "train", "validation"))
+    s = s[s.features.map(len) == 16]
+    expected = []
+    for mid in ("csv-16-8-1", "csv-16-32-1"):
+        m = load_model(params, mid)
+        for split, g in s.groupby("split"):
+            err = (m.predict(np.array(g.features.tolist()))[:, 0] - np.array(g.label.tolist())[:, 0]) ** 2
+            expected.append((mid, split, len(g), float(err.mean())))
+    assert rows_of(models.run_mse_by_split(spark, tables).collect(), 8) == rows_of(expected, 8)
+
+
+def test_dataset_stats(spark, tables):
+    tokens = token_reports.run_parse_token_lines(spark, tables).count()
+    from slidetrain.plans import embedding_reports as er
+    embeddings = er.run_parse_embedding_lines(spark, tables).count()
+    windows = max(tokens - 4, 0)
+    row = prepare.run_dataset_stats(spark, tables).collect()[0]
+    assert tuple(row) == (embeddings, tokens, windows, 4, 4, -(-windows // 1000))
