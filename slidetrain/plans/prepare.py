@@ -193,14 +193,9 @@ def run_prepare_samples_quarantine(spark: SparkSession, tables_dir: str) -> Data
 
 
 def run_dataset_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    token_lines = read_table(spark, tables_dir, "token_lines")
-    embedding_lines = read_table(spark, tables_dir, "embedding_lines")
-    parsed = parse_inputs(token_lines, embedding_lines)
-    stats = stats_of(parsed, 4, 4, 1000)
-    out = run_dir(spark, "stats")
-    write_stats(stats, out)
-    return spark.read.json(f"{out}/row").select(
-        "num_embeddings", "num_tokens", "num_windows", "window_size", "embedding_dim", "num_batches")
+    """The statistics row of a preparation run, as written next to its samples."""
+    tok, emb = _paths(tables_dir)
+    return prepare_samples(spark, tok, emb, run_dir(spark, "stats"), quarantine=True)
 
 
 def run_embed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

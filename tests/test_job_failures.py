@@ -78,3 +78,23 @@ def test_sizes_must_be_positive(spark):
         sliding_windows(df, 0)
     with pytest.raises(ValueError):
         assign_batches(df, 0)
+
+
+def test_trained_model_is_readable_by_scoring(spark, tmp_path):
+    import numpy as np
+    from slidetrain.operators.mlp import load_model
+    from slidetrain.plans.models import predict_with_model
+    from slidetrain.sources.csv_rows import csv_to_samples
+    rng = np.random.default_rng(0)
+    rows = [("t.csv", 0, "a,b,y")] + [
+        ("t.csv", i + 1, ",".join(f"{v:.4f}" for v in list(x) + [x[0] - x[1]]))
+        for i, x in enumerate(rng.uniform(-1, 1, size=(200, 2)))]
+    src = str(tmp_path / "rows")
+    spark.createDataFrame(rows, "file string, line_no bigint, line string").write.parquet(src)
+    hist = train_model(spark, src, str(tmp_path / "model"), input_size=2, hidden=8, epochs=3).collect()
+    assert len(hist) == 3 and hist[-1]["train_mse_after"] < hist[0]["train_mse_before"]
+    params = spark.read.parquet(str(tmp_path / "model" / "model"))
+    model_id = params.select("model_id").first()[0]
+    scored = predict_with_model(csv_to_samples(spark.read.parquet(src)), params, model_id)
+    assert scored.count() == 200
+    assert load_model(params, model_id).inputs == 2
