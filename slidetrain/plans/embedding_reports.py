@@ -119,3 +119,44 @@ FROM v GROUP BY token_id
 PARSE_EMBEDDING_LINES_SQL = VALID_EMBEDDINGS_SQL + """
 SELECT row_number() OVER (ORDER BY file, line_no) - 1 AS pos, file, line_no, token_id, embedding FROM v
 """
+
+VALIDATE_EMBEDDING_LINES_SQL = r"""
+WITH e AS (
+  SELECT DISTINCT file, line_no, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS fs FROM embedding_lines
+), p AS (
+  SELECT file, line_no, fs,
+    CASE WHEN len(fs) = 2 AND regexp_matches(fs[1], '^[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*$')
+         THEN TRY_CAST(regexp_replace(fs[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS INTEGER) END AS token_id,
+    CASE WHEN len(fs) = 2 THEN list_transform(string_split(regexp_replace(regexp_replace(regexp_replace(
+         regexp_replace(fs[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^\[', ''), '\]$', ''), ',+$', ''), ','),
+         lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) END AS pieces
+  FROM e
+), r AS (
+  SELECT file, line_no, pieces,
+    CASE WHEN len(fs) <> 2 THEN 'field_count' WHEN token_id IS NULL THEN 'bad_id'
+         WHEN NOT list_bool_and(list_transform(pieces, lambda x: regexp_matches(x,
+              '^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$'))) THEN 'bad_value'
+         ELSE 'ok' END AS reason
+  FROM p
+)
+SELECT file, line_no, reason = 'ok' AS valid, reason,
+       CASE WHEN reason = 'ok' THEN CAST(len(pieces) AS INTEGER) END AS width
+FROM r
+"""
+
+_LATEST = "WITH lk AS (" + LATEST_EMBEDDINGS_SQL + ")"
+
+EMBEDDING_WIDTH_CHECK_SQL = _LATEST + """
+SELECT CAST(len(embedding) AS INTEGER) AS width, list_bool_and(list_transform(embedding, lambda x: isfinite(x))) AS finite,
+       count(*) AS ids, min(token_id) AS example_id
+FROM lk GROUP BY ALL
+"""
+
+EMBEDDING_DIM_STATS_SQL = _LATEST + """
+, good AS (SELECT * FROM lk WHERE len(embedding) = 4 AND list_bool_and(list_transform(embedding, lambda x: isfinite(x)))),
+v AS (SELECT unnest(range(4)) AS k, unnest(embedding) AS x FROM good),
+dims AS (SELECT unnest(range(4)) AS k)
+SELECT CAST(dims.k AS INTEGER) AS k, count(x) AS n, avg(x) AS mean,
+       CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS stddev, min(x) AS min, max(x) AS max
+FROM dims LEFT JOIN v USING (k) GROUP BY dims.k
+"""

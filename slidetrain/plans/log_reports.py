@@ -37,7 +37,7 @@ def best_epoch_per_run(history: DataFrame) -> DataFrame:
     loss = F.col("event") == "epoch_loss"
     finite_loss = loss & _finite(F.col("value"))
     best = F.min(F.when(finite_loss, F.struct(F.col("value"), F.col("epoch"))))
-    last = F.max(F.when(loss, F.struct(F.col("epoch"), F.col("value"))))
+    last = F.max(F.when(loss, F.struct(F.col("epoch"), F.col("seq"), F.col("value"))))
     agg = history.groupBy("run_id").agg(
         F.sum(loss.cast("int")).cast("bigint").alias("epochs"), best.alias("_best"), last.alias("_last"),
         F.max((F.col("event") == "saved").cast("int")).alias("_saved"))
@@ -133,3 +133,85 @@ SELECT run_id, count(*) AS lines, min(logged_at) AS started, max(logged_at) AS e
        bool_or(starts_with(line, 'Saving model to: ')) AS finished
 FROM l GROUP BY run_id
 """
+
+_NUM = r"[+-]?(?:NaN|Infinity|[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?|\.[0-9]+(?:[eE][+-]?[0-9]+)?)"
+
+TRAINING_HISTORY_SQL = rf"""
+WITH l AS (SELECT DISTINCT run_id, seq, logged_at, line FROM train_log_lines),
+t AS (
+  SELECT run_id, seq, logged_at, line,
+    CASE WHEN regexp_full_match(line, 'Epoch ([0-9]+) completed with average loss: ({_NUM})') THEN 'epoch_loss'
+         WHEN regexp_full_match(line, 'Score at iteration ([0-9]+) is ({_NUM})') THEN 'iteration_score'
+         WHEN regexp_full_match(line, '=== Epoch ([0-9]+) Start ===') THEN 'epoch_start'
+         WHEN regexp_full_match(line, '=== Epoch ([0-9]+) End ===') THEN 'epoch_end'
+         WHEN regexp_full_match(line, 'Duration: ([0-9]+)ms') THEN 'duration_ms'
+         WHEN regexp_full_match(line, 'Score: ({_NUM})') THEN 'epoch_score'
+         WHEN regexp_full_match(line, 'Saving model to: (.*)') THEN 'saved' END AS event
+  FROM l
+), e AS (
+  SELECT *,
+    CASE WHEN event IN ('epoch_loss', 'epoch_start', 'epoch_end')
+         THEN TRY_CAST(regexp_extract(line, '([0-9]+)', 1) AS INTEGER) END AS epoch_here,
+    CASE WHEN event = 'iteration_score' THEN CAST(regexp_extract(line, '^Score at iteration ([0-9]+)', 1) AS BIGINT) END AS iteration,
+    CASE WHEN event IN ('epoch_loss', 'iteration_score', 'epoch_score') THEN CAST(regexp_extract(line, '({_NUM})$', 1) AS DOUBLE)
+         WHEN event = 'duration_ms' THEN CAST(regexp_extract(line, '([0-9]+)ms$', 1) AS DOUBLE) END AS value
+  FROM t WHERE event IS NOT NULL
+)
+SELECT run_id, seq, event,
+  CAST(CASE WHEN event IN ('epoch_loss', 'epoch_start', 'epoch_end') THEN epoch_here
+       WHEN event = 'iteration_score' THEN last_value(CASE WHEN event = 'epoch_loss' THEN epoch_here END IGNORE NULLS)
+            OVER (PARTITION BY run_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+       WHEN event IN ('duration_ms', 'epoch_score') THEN last_value(CASE WHEN event = 'epoch_end' THEN epoch_here END IGNORE NULLS)
+            OVER (PARTITION BY run_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) END AS INTEGER) AS epoch,
+  iteration, value, logged_at
+FROM e
+"""
+
+_LOSSES = "WITH h AS (" + TRAINING_HISTORY_SQL + """),
+losses AS (SELECT run_id, epoch, arg_max(value, seq) AS loss FROM h WHERE event = 'epoch_loss' GROUP BY ALL)
+"""
+
+LOSS_CURVE_PER_RUN_SQL = _LOSSES + """,
+scores AS (
+  SELECT run_id, epoch, count(*) AS scores, avg(value) FILTER (WHERE isfinite(value)) AS mean_score,
+         max(iteration) AS last_iteration
+  FROM h WHERE event = 'iteration_score' AND epoch IS NOT NULL GROUP BY ALL)
+SELECT run_id, epoch, loss, coalesce(scores, 0) AS scores, mean_score, last_iteration
+FROM losses LEFT JOIN scores USING (run_id, epoch)
+"""
+
+BEST_EPOCH_PER_RUN_SQL = "WITH h AS (" + TRAINING_HISTORY_SQL + """)
+SELECT run_id, count(*) FILTER (WHERE event = 'epoch_loss') AS epochs,
+  first(epoch ORDER BY value, epoch) FILTER (WHERE event = 'epoch_loss' AND isfinite(value)) AS best_epoch,
+  min(value) FILTER (WHERE event = 'epoch_loss' AND isfinite(value)) AS best_loss,
+  max(epoch) FILTER (WHERE event = 'epoch_loss') AS last_epoch,
+  first(value ORDER BY epoch DESC, seq DESC) FILTER (WHERE event = 'epoch_loss') AS last_loss,
+  bool_or(event = 'saved') AS finished
+FROM h GROUP BY run_id
+"""
+
+DIVERGING_RUNS_SQL = _LOSSES + """,
+b AS (
+  SELECT run_id, epoch, loss,
+    min(CASE WHEN isfinite(loss) THEN loss END) OVER (PARTITION BY run_id ORDER BY epoch
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best_before
+  FROM losses)
+SELECT run_id, first(epoch ORDER BY epoch) AS first_bad_epoch, first(loss ORDER BY epoch) AS loss_then,
+       first(best_before ORDER BY epoch) AS best_before
+FROM b WHERE isnan(loss) OR (best_before IS NOT NULL AND loss > 2 * best_before)
+GROUP BY run_id
+"""
+
+TRAINING_THROUGHPUT_SQL = "WITH h AS (" + TRAINING_HISTORY_SQL + """),
+s AS (
+  SELECT run_id, count(*) AS scores, min(iteration) AS first_iteration, max(iteration) AS last_iteration,
+         min(logged_at) FILTER (WHERE iteration = (SELECT min(iteration) FROM h h2 WHERE h2.run_id = h.run_id
+                                                   AND h2.event = 'iteration_score')) AS t0,
+         max(logged_at) FILTER (WHERE iteration = (SELECT max(iteration) FROM h h2 WHERE h2.run_id = h.run_id
+                                                   AND h2.event = 'iteration_score')) AS t1
+  FROM h WHERE event = 'iteration_score' GROUP BY run_id)
+SELECT run_id, scores, first_iteration, last_iteration, (epoch_us(t1) - epoch_us(t0)) / 1e6 AS seconds,
+       CASE WHEN epoch_us(t1) <> epoch_us(t0)
+            THEN (last_iteration - first_iteration) / ((epoch_us(t1) - epoch_us(t0)) / 1e6) END AS updates_per_second
+FROM s
+"""
