@@ -229,3 +229,47 @@ def write_deduplicated_lines(spark: SparkSession, token_lines: DataFrame) -> Dat
     out = run_dir(spark, "dedupe")
     dedup.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("file", "line_no", "line", "written_at", "landed_at", "copies")
+
+
+# ---- reference SQL (DuckDB), used by the tests -----------------------------
+
+def _embedded_sql(with_batch: bool, with_unknown: bool) -> str:
+    from slidetrain.plans.embedding_reports import LATEST_EMBEDDINGS_SQL
+    from slidetrain.plans.window_reports import SLIDING_WINDOWS_SQL
+    zeros = "[0.0, 0.0, 0.0, 0.0]"
+    cols = ["w.pos"]
+    if with_batch:
+        cols.append("w.pos // 1000 AS batch_id")
+    cols.append("flatten([" + ", ".join(f"coalesce(e{i}.embedding, {zeros})" for i in range(4)) + "]) AS features")
+    cols.append(f"coalesce(e4.embedding, {zeros}) AS label")
+    if with_unknown:
+        cols.append("CAST(" + " + ".join(f"(e{i}.embedding IS NULL)::INTEGER" for i in range(5)) + " AS INTEGER) AS unknown")
+    joins = " ".join(f"LEFT JOIN lk e{i} ON e{i}.token_id = {'w.context[' + str(i + 1) + ']' if i < 4 else 'w.target'}"
+                     for i in range(5))
+    return (f"WITH w AS ({SLIDING_WINDOWS_SQL}), lk AS ({LATEST_EMBEDDINGS_SQL})\n"
+            f"SELECT {', '.join(cols)} FROM w {joins}")
+
+
+# Windows of 4 with vectors attached (zeros for unknown ids) and the unknown count.
+EMBED_WINDOWS_SQL = _embedded_sql(with_batch=False, with_unknown=True)
+# The samples a quarantine-mode preparation run writes (batch size 1000).
+PREPARE_SAMPLES_QUARANTINE_SQL = _embedded_sql(with_batch=True, with_unknown=False)
+
+WRITE_SAMPLE_BATCHES_SQL = "WITH s AS (" + PREPARE_SAMPLES_QUARANTINE_SQL + """)
+SELECT batch_id, count(*) AS rows, min(pos) AS min_pos, max(pos) AS max_pos FROM s GROUP BY batch_id
+"""
+
+
+def _dataset_stats_sql() -> str:
+    from slidetrain.plans.embedding_reports import PARSE_EMBEDDING_LINES_SQL
+    from slidetrain.plans.token_reports import PARSE_TOKEN_LINES_SQL
+    return f"""
+WITH e AS ({PARSE_EMBEDDING_LINES_SQL}), t AS ({PARSE_TOKEN_LINES_SQL}),
+c AS (SELECT (SELECT count(*) FROM e) AS num_embeddings, (SELECT count(*) FROM t) AS num_tokens)
+SELECT num_embeddings, num_tokens, greatest(num_tokens - 4, 0) AS num_windows, 4 AS window_size, 4 AS embedding_dim,
+       (greatest(num_tokens - 4, 0) + 999) // 1000 AS num_batches
+FROM c
+"""
+
+
+DATASET_STATS_SQL = _dataset_stats_sql()
