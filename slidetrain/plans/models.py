@@ -153,3 +153,9 @@ def run_save_and_reload_model(spark: SparkSession, tables_dir: str) -> DataFrame
     save_models(params, store)
     save_models(params, store)
     return read_models(spark, store)
+
+
+# ---- reference SQL (DuckDB), used by the tests -----------------------------
+
+# Every model read back from the store: one row per parameter, values unchanged.
+SAVE_AND_RELOAD_MODEL_SQL = "SELECT DISTINCT model_id, layer, kind, i, j, value FROM model_params"
