@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slidetrain.functions.text import is_blank, split_fields
+from slidetrain.functions.text import is_blank
 from slidetrain.operators.batches import STATS_NAMES
 from slidetrain.session import read_table
 from slidetrain.sources.csv_rows import (csv_to_samples, filter_numeric_rows, is_numeric_row,
@@ -81,7 +81,7 @@ def sample_content_duplicates(split: DataFrame) -> DataFrame:
             .select("first_pos", "positions", "in_train", "in_validation"))
 
 
-def parse_stats_files(lines: DataFrame, window_size_default=None, batch_size: int = 1000) -> DataFrame:
+def parse_stats_files(lines: DataFrame, batch_size: int = 1000) -> DataFrame:
     """One row per ``.../stats.txt`` file with the six run statistics and a consistency flag."""
     stats = unique_lines(lines).where(F.col("file").endswith("/stats.txt"))
     pattern = r"\A([^:]*): ([0-9]+)\z"

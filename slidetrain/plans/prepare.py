@@ -23,17 +23,16 @@ from pyspark.sql import functions as F
 
 from slidetrain.functions.binary import pack_doubles
 from slidetrain.functions.numfmt import plain_csv_line
-from slidetrain.operators.batches import (assign_batches, batch_summary, check_batch_size,
-                                          dataset_stats, stats_lines)
+from slidetrain.operators.batches import assign_batches, check_batch_size, dataset_stats, stats_lines
 from slidetrain.operators.embed import DEFAULT_BROADCAST_MAX_ROWS, embed_windows
 from slidetrain.operators.ordinal import DEFAULT_BLOCK_ROWS, dense_positions
 from slidetrain.operators.windows import sliding_windows
 from slidetrain.plans.samples import make_samples
-from slidetrain.session import checkpoint_dir, read_table, run_dir, table_path
+from slidetrain.session import read_table, run_dir, table_path
 from slidetrain.session import materialize as checkpointed
 from slidetrain.sources.embeddings import classify_embedding_lines, latest_embeddings
 from slidetrain.sources.lines import distinct_lines, read_line_table, unique_lines
-from slidetrain.sources.tokens import classify_token_lines, parse_token_lines
+from slidetrain.sources.tokens import classify_token_lines
 
 
 @dataclass

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from slidetrain.functions.binary import pack_doubles, unpack_doubles
 from slidetrain.operators.embed import embed_windows
-from slidetrain.operators.ordinal import dense_positions
 from slidetrain.operators.windows import sliding_windows
 from slidetrain.plans.csv_reports import split_train_validation
 from slidetrain.plans.samples import make_samples
