@@ -145,8 +145,17 @@ def _score_batched(df: DataFrame, model: Mlp, features: str, out: str) -> DataFr
     return df.withColumn(out, forward_udf(model.w0, model.b0, model.w1, model.b1)(F.col(features)))
 
 
-def squared_error(label: str = "label", prediction: str = "prediction") -> Column:
-    """Mean over outputs of (label - prediction)^2 for one sample."""
+def squared_error(label: str = "label", prediction: str = "prediction", width: int | None = None) -> Column:
+    """Mean over outputs of (label - prediction)^2 for one sample.
+
+    With a known ``width`` (rows already checked to have it) the sum is written
+    out term by term, which code generation compiles; otherwise higher-order
+    array functions handle any width.
+    """
+    if width:
+        lab, pred = F.col(label), F.col(prediction)
+        terms = [(lab[k] - pred[k]) * (lab[k] - pred[k]) for k in range(width)]
+        return _dot(terms) / F.lit(float(width))
     diffs = F.zip_with(F.col(label), F.col(prediction), lambda a, b: (a - b) * (a - b))
     return F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v) / F.size(F.col(prediction))
 

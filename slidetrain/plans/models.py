@@ -56,7 +56,7 @@ def mse_by_batch(samples: DataFrame, params: DataFrame, model_id: str = WINDOW_M
     """Per batch of window samples: n, mse and the worst per-sample error."""
     model = load_model(params, model_id)
     good = width_filter(assign_batches(samples, batch_size), model.inputs, model.outputs)
-    scored = score(good, model).withColumn("_se", squared_error())
+    scored = score(good, model).withColumn("_se", squared_error(width=model.outputs))
     return scored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"), F.avg("_se").alias("mse"),
                                           F.max("_se").alias("max_se"))
 
@@ -81,7 +81,7 @@ def predict_next_vectors(samples: DataFrame, params: DataFrame, model_id: str =
     """Predicted next-token vector per window sample, and its error against the label."""
     model = load_model(params, model_id)
     scored = score(width_filter(samples, model.inputs), model)
-    se = F.when(F.size("label") == model.outputs, squared_error())
+    se = F.when(F.size("label") == model.outputs, squared_error(width=model.outputs))
     return scored.select("pos", "prediction", se.alias("se"))
 
 
