@@ -61,6 +61,7 @@ def plan_probes(sample: np.ndarray, total: int, max_distance: int) -> list[tuple
         alike = np.abs(np.nan_to_num(np.corrcoef(flags.T.astype(float)))) if len(sample) > 1 else np.eye(BITS)
     apart = sample[:, None] ^ sample[None, :]
     pairs = max(1, len(sample) * (len(sample) - 1))
+    total = max(total, len(sample), 2)
     best = (float("inf"), [])
     for parts in range(1, min(max_distance + 1, BITS) + 1):
         plans = {0: (0.0, [])}
