@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 
+# White space and what follows it, up to the next white space; the separators 1C to 1F are none to tokenizers.
+RUN = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+MOST_RUNS = 300_000
+
 
 def tokenizer_path(name: str) -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -25,20 +30,26 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
-def token_ids(texts, path: str, end_id: int | None = None, batch_chars: int = 1 << 20) -> Iterator[np.ndarray]:
-    """Ids of each text (null: empty), with ``end_id`` behind them if given; about a million characters at a time."""
-    tokenizer = load_tokenizer(path)
-    tail = [] if end_id is None else [end_id]
-    waiting, chars = [], 0
+@lru_cache(maxsize=2)
+def known_runs(path: str) -> dict[str, bytes]:
+    """Ids of runs that this process has encoded before."""
+    return {}
+
 
-    def encode():
-        for found in tokenizer.encode_batch_fast(waiting, add_special_tokens=False):
-            yield np.array(found.ids + tail, dtype="<u4")
+def token_ids(texts, path: str, end_id: int | None = None) -> Iterator[np.ndarray]:
+    """Ids of each text (null: empty), with ``end_id`` behind them if given.
 
+    No token may go on from a letter or mark into white space behind it, which
+    holds for tokenizers that first split texts into words. Texts are cut there,
+    and each distinct run is encoded once.
+    """
+    tokenizer, known = load_tokenizer(path), known_runs(path)
+    tail = b"" if end_id is None else np.array([end_id], dtype="<u4").tobytes()
     for text in texts:
-        waiting.append(text or "")
-        chars += len(waiting[-1])
-        if chars >= batch_chars:
-            yield from encode()
-            waiting, chars = [], 0
-    yield from encode()
+        runs = RUN.findall(text or "")
+        if len(known) > MOST_RUNS:
+            known.clear()
+        new = list({run for run in runs if run not in known})
+        for run, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            known[run] = np.array(found.ids, dtype="<u4").tobytes()
+        yield np.frombuffer(b"".join([*map(known.__getitem__, runs), tail]), dtype="<u4")
