@@ -17,6 +17,8 @@ from slidetrain.llm.license_texts import NOTICES, OTHER
 from slidetrain.session import read_table
 
 WORD = "[a-z0-9]+"
+# Words that tell nothing by themselves.
+COMMON = set("0 1 2 3 4 a along and any at be by for if in is it its not of on one or that the this to under was with you".split())
 SAMPLE_DOCS = 200
 LEAST_CHANCE = 0.5
 LEAST_OVERLAP = 0.6
@@ -73,7 +75,7 @@ def fit_notices(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, rounds: int = 1
             words = text.split()
             parts = [" ".join(words[i:i + 12]) for i in range(0, max(1, len(words) - 6), 6)]
             examples += [(runs_of(part), number) for part in [text, text, *parts]]
-    runs = sorted(set().union(*known))
+    runs = sorted(run for run in set().union(*known) if not COMMON.issuperset(run.split()))
     place = {run: i for i, run in enumerate(runs)}
     x, y = np.zeros((len(examples), len(runs)), dtype=np.float32), np.zeros((len(examples), len(families) + 1))
     for row, (found, number) in enumerate(examples):
@@ -97,9 +99,9 @@ def key_words(runs: list[str], weights: np.ndarray, bias: np.ndarray) -> list[st
     while np.exp(bias + gains[left].sum(axis=0)).sum() > 1 and gains[left].any():
         worth: dict[str, float] = {}
         for i in np.flatnonzero(left):
-            for word in runs[i].split():
+            for word in set(runs[i].split()) - COMMON:
                 worth[word] = worth.get(word, 0) + float(gains[i].max())
-        keys.append(max(sorted(worth), key=lambda w: worth[w] * (3 if len(w) > 4 else 1)))
+        keys.append(max(sorted(worth), key=lambda w: worth[w]))
         left &= np.array([keys[-1] not in run.split() for run in runs])
     return keys
 
@@ -114,9 +116,9 @@ def scan_licenses(docs: DataFrame, model: NoticeModel) -> DataFrame:
     """(doc_id, notices) of every document: line, family, chance and overlap of each licence notice, in order.
 
     A paragraph is a line of the text. It is a notice if plain text is less
-    likely than all families together. Its family is ``unknown`` unless the
-    likeliest one has a chance of LEAST_CHANCE and one of its known notices shares
-    LEAST_OVERLAP of the shorter one's word runs. Null and empty texts have no
+    likely than all families together, and a known notice of the likeliest family
+    shares LEAST_OVERLAP of the shorter one's word runs. The family is ``unknown``
+    if its chance is below LEAST_CHANCE. Null and empty texts have no
     notices; only doc_id and text are read, and repeated rows are scanned each.
     """
     weights = _literal(model.weights, "map<string,array<double>>")
@@ -144,9 +146,8 @@ def scan_licenses(docs: DataFrame, model: NoticeModel) -> DataFrame:
         p["line"].alias("line"), p["best"].alias("best"), (p["most"] / (p["all"] + 1)).alias("chance"),
         F.array_max(F.transform(F.element_at(known, p["best"]), lambda t: F.size(F.array_intersect(p["runs"], t))
                                 / F.least(F.size(p["runs"]), F.size(t)))).alias("overlap"))).alias("p"))
-    sure = lambda p: (p["chance"] >= LEAST_CHANCE) & (p["overlap"] >= LEAST_OVERLAP)
-    return notices.select("doc_id", F.transform("p", lambda p: F.struct(
-        p["line"].alias("line"), F.when(sure(p), F.element_at(names, p["best"])).otherwise("unknown").alias("family"),
+    return notices.select("doc_id", F.transform(F.filter("p", lambda p: p["overlap"] >= LEAST_OVERLAP), lambda p: F.struct(
+        p["line"].alias("line"), F.when(p["chance"] >= LEAST_CHANCE, F.element_at(names, p["best"])).otherwise("unknown").alias("family"),
         p["chance"].alias("chance"), p["overlap"].alias("overlap"))).alias("notices"))
 
 
