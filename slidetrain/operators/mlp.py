@@ -2,9 +2,8 @@
 
 Parameters live in a table ``(layer, kind, i, j, value)`` (kind 'weight' or
 'bias'; i is 0 for a bias). Only this table, bounded by the network size,
-ever comes to the Spark driver. Scoring compiles the network into ordinary
-column arithmetic, so predictions run inside whole-stage code generation on
-the executors with no Python worker.
+ever comes to the Spark driver. Scoring multiplies whole Arrow batches on the
+executors.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_PARAMETERS = 5_000_000
+from slidetrain.functions.arrow_nn import forward_udf
 
 
 @dataclass
@@ -83,11 +82,9 @@ def load_model(params: DataFrame, model_id: str | None = None) -> Mlp:
     """Read one model's parameters (bounded by network size) into NumPy arrays."""
     if model_id is not None:
         params = params.where(F.col("model_id") == model_id)
-    rows = params.select("layer", "kind", "i", "j", "value").limit(MAX_PARAMETERS + 1).collect()
+    rows = params.select("layer", "kind", "i", "j", "value").collect()
     if not rows:
         raise ValueError(f"no parameters for model {model_id!r}")
-    if len(rows) > MAX_PARAMETERS:
-        raise ValueError("model too large to load")
     dims = {}
     for r in rows:
         key = (r["layer"], r["kind"])
@@ -114,34 +111,12 @@ def _dot(terms: list[Column]) -> Column:
     return acc
 
 
-EXPRESSION_MAX_WEIGHTS = 1024
-
-
 def score(df: DataFrame, model: Mlp, features: str = "features", out: str = "prediction") -> DataFrame:
     """Add ``out`` = the network's outputs for array column ``features`` (double precision).
 
-    Small networks compile into column arithmetic: hidden units in one
-    projection and outputs in the next, each a short sum of literal-weighted
-    products that code generation places straight into the stage. Networks
-    with more than ``EXPRESSION_MAX_WEIGHTS`` first-layer weights would exceed
-    the JVM's method size, so they score with one NumPy matrix product per
-    Arrow batch instead.
+    Each Arrow batch takes one matrix product. Rows whose width is not the
+    network's get null.
     """
-    if model.inputs * model.hidden > EXPRESSION_MAX_WEIGHTS:
-        return _score_batched(df, model, features, out)
-    x = F.col(features)
-    hidden = [F.greatest(_dot([F.lit(float(model.b0[j]))] +
-                              [x[i] * F.lit(float(model.w0[i, j])) for i in range(model.inputs)]),
-                         F.lit(0.0)).alias(f"_h{j}") for j in range(model.hidden)]
-    with_h = df.select("*", *hidden)
-    outs = [_dot([F.lit(float(model.b1[k]))] +
-                 [F.col(f"_h{j}") * F.lit(float(model.w1[j, k])) for j in range(model.hidden)])
-            for k in range(model.outputs)]
-    return with_h.select(*df.columns, F.array(*outs).alias(out))
-
-
-def _score_batched(df: DataFrame, model: Mlp, features: str, out: str) -> DataFrame:
-    from slidetrain.functions.arrow_nn import forward_udf
     return df.withColumn(out, forward_udf(model.w0, model.b0, model.w1, model.b1)(F.col(features)))
 
 

@@ -90,19 +90,14 @@ def save_models(params: DataFrame, store: str) -> None:
 
     Dynamic partition overwrite replaces a re-saved model and keeps the others.
     """
-    spark = params.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (params.select("model_id", "layer", "kind", "i", "j", "value").dropDuplicates(
-            ["model_id", "layer", "kind", "i", "j"])
-         .repartition("model_id").write.mode("overwrite").partitionBy("model_id").parquet(store))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (params.select("model_id", "layer", "kind", "i", "j", "value").dropDuplicates(["model_id", "layer", "kind", "i", "j"])
+     .repartition("model_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("model_id").parquet(store))
 
 
 def read_models(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select("model_id", "layer", "kind", "i", "j", "value")
+    """All saved models; their ids stay strings, also those that look like numbers."""
+    return spark.read.schema("model_id string, layer int, kind string, i int, j int, value double").parquet(store)
 
 
 # ---- table-level queries -------------------------------------------------

@@ -114,7 +114,7 @@ def prepare_samples(spark: SparkSession, token_path: str, embedding_path: str, o
     samples = make_samples(tokens, lookup, window_size, embedding_dim, batch_size,
                            broadcast_max_rows=broadcast_max_rows, block_rows=block_rows)
     out = output_path.rstrip("/")
-    samples.write.mode("overwrite").partitionBy("batch_id").parquet(out)
+    _write_batches(samples, out)
     stats = stats_of(parsed, window_size, embedding_dim, batch_size)
     write_stats(stats, f"{out}/_stats")
     if quarantine:
@@ -123,17 +123,24 @@ def prepare_samples(spark: SparkSession, token_path: str, embedding_path: str, o
         "num_embeddings", "num_tokens", "num_windows", "window_size", "embedding_dim", "num_batches")
 
 
+SAMPLE_ROWS = "pos bigint, features array<double>, label array<double>, batch_id bigint"
+
+
+def _write_batches(samples: DataFrame, path: str) -> None:
+    """One folder per batch_id, written by one task each; all earlier batches go, whatever the session's overwrite mode."""
+    (samples.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("batch_id").parquet(path))
+
+
 def read_samples(spark: SparkSession, output_path: str) -> DataFrame:
     """Samples written by ``prepare_samples``: (pos, batch_id, features, label)."""
-    return spark.read.parquet(output_path).select(
-        "pos", F.col("batch_id").cast("bigint"), "features", "label")
+    return spark.read.schema(SAMPLE_ROWS).parquet(output_path).select("pos", "batch_id", "features", "label")
 
 
 def write_sample_batches(samples: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with one folder per batch_id and summarise what reads back."""
-    samples.write.mode("overwrite").partitionBy("batch_id").parquet(path)
-    back = samples.sparkSession.read.parquet(path)
-    return (back.groupBy(F.col("batch_id").cast("bigint").alias("batch_id"))
+    _write_batches(samples, path)
+    return (read_samples(samples.sparkSession, path).groupBy("batch_id")
             .agg(F.count(F.lit(1)).alias("rows"), F.min("pos").alias("min_pos"),
                  F.max("pos").alias("max_pos")))
 

@@ -73,7 +73,7 @@ def window_size_sweep(tokens: DataFrame, sizes=(1, 2, 3, 4, 6, 8)) -> DataFrame:
             .select(F.posexplode(F.col("t")).alias("i", "e"), F.col("t"))
             .select(F.col("e.pos").alias("pos"),
                     F.transform(F.slice("t", F.col("i") + 1, top + 1), lambda x: x["token_id"]).alias("ids")))
-    seqs = full.unionByName(tail.join(full.select("pos"), "pos", "left_anti"))
+    seqs = full.unionByName(tail)
     per_size = seqs.select(F.explode(F.array(*[F.lit(w) for w in sizes])).alias("w"), "ids")
     per_size = per_size.where(F.size("ids") >= F.col("w") + 1).select(
         "w", F.slice("ids", F.lit(1), F.col("w")).alias("ctx"),

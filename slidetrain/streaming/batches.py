@@ -9,21 +9,14 @@ which keeps a replay's result identical to the first attempt.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
-         .write.mode("overwrite").partitionBy("batch").parquet(table))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    """Write the rows of one micro-batch, replacing what an earlier attempt at it wrote."""
+    (df.withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table))
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
@@ -33,10 +26,13 @@ def table_exists(spark: SparkSession, table: str) -> bool:
 
 
 def read_batches(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
-    """All rows written so far (optionally only batches with id < ``before``)."""
+    """All rows written so far (optionally only batches with id < ``before``).
+
+    ``schema`` names the columns to read, so a table without any row yet can be read too.
+    """
     if not table_exists(spark, table):
         return spark.createDataFrame([], schema + ", batch bigint")
-    df = spark.read.parquet(table)
+    df = spark.read.schema(schema + ", batch bigint").parquet(table)
     if before is not None:
         df = df.where(F.col("batch") < before)
     return df

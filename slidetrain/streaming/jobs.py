@@ -26,6 +26,7 @@ from slidetrain.sources.train_logs import training_history
 from slidetrain.streaming.batches import read_batches, write_batch
 
 LINE_KEY = ["file", "line_no"]
+VALID_ROWS = "file string, line_no bigint, token_id int"
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, trigger_available_now: bool = True) -> StreamingQuery:
@@ -86,7 +87,8 @@ def start_upsert_embedding_lookup(stream: DataFrame, table: str, checkpoint: str
         fresh = _new_keys(classified.where("valid").select(*LINE_KEY, "token_id", "embedding"), earlier, LINE_KEY)
         write_batch(fresh, f"{table}/lines", batch_id)
         touched = fresh.select("token_id").distinct()
-        all_lines = read_batches(spark, f"{table}/lines", "", before=batch_id + 1)
+        all_lines = read_batches(spark, f"{table}/lines", VALID_ROWS + ", embedding array<double>",
+                                 before=batch_id + 1)
         updated = latest_embeddings(all_lines.join(touched, "token_id"))
         write_batch(updated, f"{table}/lookup", batch_id)
     return _start(stream, merge, checkpoint)
@@ -99,25 +101,28 @@ def read_embedding_lookup(spark: SparkSession, table: str) -> DataFrame:
             .select("token_id", F.col("_u.embedding").alias("embedding"), F.col("_u.lines").alias("lines")))
 
 
-# ---- unknown-token rate per arrival hour (Spark's own streaming aggregation) --
+# ---- unknown-token rate per arrival hour ------------------------------------
 
-def start_unknown_rate(stream: DataFrame, lookup: DataFrame, checkpoint: str, query_name: str) -> StreamingQuery:
-    """Per hour of landed_at: valid tokens, tokens without a vector, rate.
+def start_unknown_rate(stream: DataFrame, lookup: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Keep every valid token once, by (file, line_no), with its arrival time and whether it has a vector.
 
-    Re-delivered exact copies share file, line_no and landed_at and are dropped by
-    the watermarked de-duplication; the lookup is a static broadcast side.
+    No row is too late to count: repeats are found in the table, not by a watermark.
     """
-    classified = classify_token_lines(
-        stream.withWatermark("landed_at", "2 hours").dropDuplicates(["file", "line_no", "landed_at"]))
-    known = F.broadcast(lookup.select("token_id").distinct().withColumn("_known", F.lit(1)))
-    tokens = classified.where("valid").join(known, "token_id", "left")
-    counts = (tokens.groupBy(F.window("landed_at", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("tokens"),
-                   F.sum(F.when(F.col("_known").isNull(), 1).otherwise(0)).cast("bigint").alias("unknown")))
-    out = counts.select(F.col("w.start").alias("window_start"), "tokens", "unknown",
-                        (F.col("unknown") / F.col("tokens")).alias("rate"))
-    return (out.writeStream.outputMode("complete").format("memory").queryName(query_name)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        earlier = read_batches(batch.sparkSession, f"{table}/tokens", "file string, line_no bigint", before=batch_id)
+        fresh = _new_keys(classify_token_lines(batch.dropDuplicates(LINE_KEY)).where("valid"), earlier, LINE_KEY)
+        known = lookup.select("token_id").distinct().withColumn("_known", F.lit(True))
+        write_batch(fresh.join(known, "token_id", "left").select(
+            *LINE_KEY, "landed_at", F.col("_known").isNull().alias("unknown")), f"{table}/tokens", batch_id)
+    return _start(stream, merge, checkpoint)
+
+
+def read_unknown_rate(spark: SparkSession, table: str) -> DataFrame:
+    """Per hour of landed_at: valid tokens, tokens without a vector, rate."""
+    tokens = read_batches(spark, f"{table}/tokens", "landed_at timestamp, unknown boolean")
+    return (tokens.groupBy(F.date_trunc("hour", "landed_at").alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("tokens"), F.count_if("unknown").alias("unknown"))
+            .withColumn("rate", F.col("unknown") / F.col("tokens")))
 
 
 # ---- valid tokens per hour of writing time, late files dropped --------------
@@ -172,25 +177,30 @@ def read_dropped_files(spark: SparkSession, table: str) -> DataFrame:
 
 def start_windows_per_file(stream: DataFrame, lookup: DataFrame, table: str, checkpoint: str,
                            window_size: int = 4, embedding_dim: int = 4) -> StreamingQuery:
-    """Embedded windows of every newly landed file; files seen before produce nothing new."""
+    """Embedded windows of every file, rebuilt from all of its lines when more of them land."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = read_batches(spark, f"{table}/files", "file string", before=batch_id)
-        lines = _new_keys(batch.select("file", "line_no", "line").distinct(), seen, ["file"])
-        valid = classify_token_lines(lines).where("valid").select(*LINE_KEY, "token_id")
-        numbered = dense_positions(valid, ["file"], "line_no", pos_col="k", restart_cols=["file"])
+        valid = classify_token_lines(batch.select("file", "line_no", "line").dropDuplicates(LINE_KEY)).where("valid")
+        earlier = read_batches(spark, f"{table}/tokens", VALID_ROWS, before=batch_id)
+        write_batch(_new_keys(valid.select(*LINE_KEY, "token_id"), earlier, LINE_KEY), f"{table}/tokens", batch_id)
+        tokens = read_batches(spark, f"{table}/tokens", VALID_ROWS, before=batch_id + 1)
+        touched = tokens.where(F.col("batch") == batch_id).select("file").distinct()
+        numbered = dense_positions(tokens.join(touched, "file", "left_semi").select(*LINE_KEY, "token_id"), ["file"],
+                                   "line_no", pos_col="k", restart_cols=["file"])
         windows = sliding_windows(numbered.select("file", "k", "token_id"), window_size, pos_col="k",
                                   group_cols=["file"], out_pos="pos")
         embedded = embed_windows(windows, lookup, window_size, embedding_dim, keep_cols=("file",))
         write_batch(embedded.select("file", F.col("pos").alias("start"), "features", "label"),
                     f"{table}/windows", batch_id)
-        write_batch(lines.select("file").distinct(), f"{table}/files", batch_id)
     return _start(stream, merge, checkpoint)
 
 
 def read_windows_per_file(spark: SparkSession, table: str) -> DataFrame:
-    return read_batches(spark, f"{table}/windows",
-                        "file string, start bigint, features array<double>, label array<double>").drop("batch")
+    """The windows of every file as last rebuilt."""
+    windows = read_batches(spark, f"{table}/windows",
+                           "file string, start bigint, features array<double>, label array<double>")
+    newest = windows.groupBy("file").agg(F.max("batch").alias("batch"))
+    return windows.join(newest, ["file", "batch"], "left_semi").drop("batch")
 
 
 # ---- incremental sample preparation ---------------------------------------
@@ -213,7 +223,7 @@ def start_prepare_samples(stream: DataFrame, lookup: DataFrame, table: str, chec
                                before=batch_id)
         fresh = _new_keys(classified.where("valid").select(*LINE_KEY, "token_id"), earlier, LINE_KEY)
         write_batch(fresh, f"{table}/tokens", batch_id)
-        tokens = read_batches(spark, f"{table}/tokens", "", before=batch_id + 1).select(*LINE_KEY, "token_id")
+        tokens = read_batches(spark, f"{table}/tokens", VALID_ROWS, before=batch_id + 1).select(*LINE_KEY, "token_id")
         first_file = fresh.agg(F.min("file").alias("f")).collect()[0]["f"]
         if first_file is None:
             return
@@ -222,12 +232,8 @@ def start_prepare_samples(stream: DataFrame, lookup: DataFrame, table: str, chec
         numbered = dense_positions(tokens, ["file"], "line_no")
         samples = make_samples(numbered, lookup, window_size, embedding_dim, batch_size)
         changed = samples.where(F.col("batch_id") >= F.lit(first_batch))
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            changed.write.mode("overwrite").partitionBy("batch_id").parquet(f"{table}/samples")
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(f"{table}/samples"))
     return _start(stream, merge, checkpoint)
 
 
@@ -258,7 +264,7 @@ def start_training_history(stream: DataFrame, table: str, checkpoint: str) -> St
         spark = batch.sparkSession
         touched = materialize(_merge_log_lines(batch, table, batch_id))
         lines = read_batches(spark, f"{table}/lines", LOG_ROWS, before=batch_id + 1)
-        history = training_history(lines.join(F.broadcast(touched), "run_id"))
+        history = training_history(lines.join(touched, "run_id"))
         write_batch(history, f"{table}/history", batch_id)
     return _start(stream, merge, checkpoint)
 
@@ -280,7 +286,7 @@ def start_loss_alerts(stream: DataFrame, table: str, checkpoint: str, factor: fl
         spark = batch.sparkSession
         touched = materialize(_merge_log_lines(batch, table, batch_id))
         lines = read_batches(spark, f"{table}/lines", LOG_ROWS, before=batch_id + 1).join(
-            F.broadcast(touched), "run_id")
+            touched, "run_id")
         history = training_history(lines.drop("received_at")).join(
             lines.select("run_id", "seq", "received_at"), ["run_id", "seq"])
         losses = history.where(F.col("event") == "epoch_loss")
