@@ -29,3 +29,25 @@ def test_odd_rows(spark, model):
     found = {r.doc_id: [(n.line, n.family) for n in r.notices] for r in scan_licenses(docs, model).collect()}
     assert found == {0: [], 1: [], 2: [], 3: [], 4: [(1, "mit")], 5: [(0, "unknown")]}
     assert scan_licenses(docs.where("false"), fit_notices(docs.where("false"))).count() == 0
+
+
+def families(spark, model, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: [n.family for n in r.notices] for r in scan_licenses(docs, model).collect()}
+
+
+def test_notices_of_many_families(spark, model):
+    texts = {
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights": "cc0",
+        "This program is made available under the terms of the Eclipse Public License 2.0": "epl",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications": "zlib",
+        "Distributed under the Boost Software License, Version 1.0.": "boost",
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
+        "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License": "agpl",
+        "You can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "cc-by-nc-sa",
+        "This program is available under the terms of the Common Development and Distribution License.": "unknown",
+        "This software is licensed under the European Union Public Licence 1.2.": "unknown"}
+    assert families(spark, model, texts) == {i: [family] for i, family in enumerate(texts.values())}
