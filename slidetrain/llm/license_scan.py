@@ -24,6 +24,8 @@ COMMON = set("""0 1 2 3 4 a about all along also an and any are as at be been bu
 SAMPLE_DOCS = 200
 LEAST_CHANCE = 0.5
 LEAST_OVERLAP = 0.6
+PIECE_WORDS = 40
+NAME_WORDS = 8
 SENTENCE_END = r"(?<=[.!?])\s+|\n"
 
 
@@ -128,9 +130,11 @@ def _literal(value, kind: str) -> Column:
 def scan_licenses(docs: DataFrame, model: NoticeModel) -> DataFrame:
     """(doc_id, notices) of every document: line, family, chance and overlap of each licence notice, in order.
 
-    A line is a notice if plain text is less likely than all families together;
-    ``chance`` is theirs. It is of
-    every family that it names. If it names none, it is of the likeliest family,
+    A line is scored by sentence, and a sentence of over PIECE_WORDS words by
+    windows of that length that overlap by half. Such a piece is a notice if plain
+    text is less likely than all families together; ``chance`` is theirs. It is of
+    every family that it names, in NAME_WORDS words around a window too, as a window
+    can end within a notice. If it names none, it is of the likeliest family,
     provided that this one's chance is LEAST_CHANCE and a known notice of it that
     gives no name shares LEAST_OVERLAP of the shorter one's word runs; any other
     notice is ``unknown``. ``overlap`` is with all known notices of the likeliest.
@@ -146,7 +150,16 @@ def scan_licenses(docs: DataFrame, model: NoticeModel) -> DataFrame:
     names = F.array(*map(F.lit, model.families))
 
     def pieces(line: Column) -> Column:
-        return F.array(F.regexp_extract_all(F.lower(line), F.lit(WORD), F.lit(0)))
+        sentences = F.filter(F.split(line, SENTENCE_END), lambda s: s.rlike(key))
+        return F.flatten(F.transform(sentences, lambda s: windows(F.regexp_extract_all(F.lower(s), F.lit(WORD), F.lit(0)))))
+
+    def windows(words: Column) -> Column:
+        half = PIECE_WORDS // 2
+        starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(words) - half - 1), F.lit(half))
+        return F.transform(starts, lambda at: F.struct(
+            F.slice(words, at + 1, F.lit(PIECE_WORDS)).alias("words"),
+            F.array_join(F.slice(words, F.greatest(F.lit(1), at + 1 - NAME_WORDS),
+                                 PIECE_WORDS + NAME_WORDS + F.least(at, F.lit(NAME_WORDS))), " ").alias("text")))
 
     def runs(words: Column) -> Column:
         pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
@@ -180,7 +193,7 @@ def scan_licenses(docs: DataFrame, model: NoticeModel) -> DataFrame:
     lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line, n: F.struct(n.alias("line"), line.alias("text")))
     picked = docs.select("doc_id", F.filter(lines, lambda p: p["text"].rlike(key)).alias("p"))
     cut = picked.select("doc_id", F.transform("p", lambda p: F.struct(p["line"].alias("line"), pieces(p["text"]).alias("pieces"))).alias("p"))
-    worded = cut.select("doc_id", each(lambda w: F.struct(F.array_join(w, " ").alias("text"), runs(w).alias("runs"))))
+    worded = cut.select("doc_id", each(lambda x: F.struct(x["text"].alias("text"), runs(x["words"]).alias("runs"))))
     scored = worded.select("doc_id", each(lambda x: F.struct(x["text"].alias("text"), x["runs"].alias("runs"), F.aggregate(
         x["runs"], start, lambda sums, run: F.zip_with(sums, F.coalesce(weights[run], none), lambda a, b: a + b),
         lambda sums: F.transform(sums, lambda s: F.exp(s))).alias("odds"))))

@@ -51,3 +51,12 @@ def test_notices_of_many_families(spark, model):
         "This program is available under the terms of the Common Development and Distribution License.": "unknown",
         "This software is licensed under the European Union Public Licence 1.2.": "unknown"}
     assert families(spark, model, texts) == {i: [family] for i, family in enumerate(texts.values())}
+
+
+def test_several_notices_in_a_line(spark, model):
+    # Made up for the test.
+    found = families(spark, model, [
+        "Licensed under Apache 2.0 or MIT", "Released under the MIT License. The river was blue. Licensed under the Frobnicate License, edition 7.",
+        " ".join(["river stone light"] * 30 + ["Released under the MIT License"] + ["green paper"] * 40
+                 + ["this work is licensed under the GNU General Public License version 3"] + ["seven winter"] * 30)])
+    assert found == {0: ["apache-2.0", "mit"], 1: ["mit", "unknown"], 2: ["mit", "gpl"]}
