@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slidetrain.llm.exact_dedup import exact_duplicates
+from slidetrain.llm.exact_dedup import without_duplicates
 from slidetrain.llm.language import keep_known_languages
 from slidetrain.llm.mixing import mixed_documents
 from slidetrain.llm.packing import pack_documents
-from slidetrain.llm.simhash import near_duplicates
+from slidetrain.llm.simhash import without_near_duplicates
 from slidetrain.llm.tokenizing import tokenizer_path
 from slidetrain.session import read_table, run_dir
 
@@ -24,13 +24,12 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return docs.join(exact_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return without_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    kept = near_duplicates(docs, shingle_words=3, max_distance=3).where("doc_id = component_id")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    return without_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

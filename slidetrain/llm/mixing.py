@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slidetrain.llm.exact_dedup import row_key
 from slidetrain.session import materialize, read_table
 
 WEIGHTS = (5, 2, 1)
@@ -76,14 +77,16 @@ def mix_documents(docs: DataFrame, seed: int = 11) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: whole documents with all their columns, repeated as taken, in order of finish time.
 
-    A document of which the mix takes at least half counts as taken whole.
+    A document of which the mix takes at least half counts as taken whole. Rows
+    are told apart by doc_id and text, so null and shared ids are safe.
     """
-    mix = mix_documents(docs).where("taken > 0").groupBy("doc_id").agg(
+    keyed = docs.withColumn("_key", row_key(docs))
+    mix = mix_documents(keyed.select(F.col("_key").alias("doc_id"), "text", "source")).where("taken > 0").groupBy("doc_id").agg(
         F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("_times"), F.min("finish").alias("_finish"),
         F.max(F.col("source_size") / F.col("target")).alias("_lap")).where("_times > 0")
     turns = mix.select("doc_id", F.posexplode(F.array_repeat("_finish", F.col("_times"))).alias("_again", "_at"), "_lap")
-    turns = turns.select(F.col("doc_id").alias("_id"), (F.col("_at") + F.col("_again") * F.col("_lap")).alias("_at"))
-    return docs.join(turns, docs["doc_id"] == turns["_id"]).orderBy("_at", "_id").select(*[docs[c] for c in docs.columns])
+    turns = turns.select(F.col("doc_id").alias("_key"), (F.col("_at") + F.col("_again") * F.col("_lap")).alias("_at"))
+    return keyed.join(turns, "_key").orderBy("_at", "_key").select(*docs.columns)
 
 
 def documents_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

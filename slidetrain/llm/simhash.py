@@ -16,9 +16,10 @@ from math import ceil, comb
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slidetrain.llm.exact_dedup import keep_rows, row_key
 from slidetrain.llm.groups import connected_components, sorted_groups, spanning_links, tiles
 from slidetrain.session import materialize, read_table, ship_package
 
@@ -119,6 +120,17 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
             .repartition("tile").sortWithinPartitions("tile").mapInPandas(compare, "a long, b long"))
 
 
+def simhash(docs: DataFrame, shingle_words: int) -> Column:
+    """The fingerprint of each document's text as a signed number."""
+    ship_package(docs.sparkSession)
+
+    @F.pandas_udf("long")
+    def prints(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(text, shingle_words) for text in texts], dtype="int64")
+
+    return prints(docs["text"])
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Fingerprint and component of near copies of every document.
 
@@ -131,13 +143,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     equal fingerprints are compared once. An empty table gives no rows; columns
     other than doc_id and text are not read.
     """
-    ship_package(docs.sparkSession)
-
-    @F.pandas_udf("long")
-    def simhash(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(text, shingle_words) for text in texts], dtype="int64")
-
-    prints = materialize(docs.select("doc_id", simhash("text").alias("print")))
+    prints = materialize(docs.select("doc_id", simhash(docs, shingle_words).alias("print")))
     classes = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("id")))
     components = connected_components(fingerprint_links(classes, max_distance))
     found = classes.join(components, F.col("id") == F.col("node"), "left").select(
@@ -146,6 +152,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """One row of each component of near copies: that of the smallest doc_id, or one without doc_id if none has any.
+
+    Fingerprints stand for the documents while they are linked, so null and
+    repeated ids are safe.
+    """
+    classes = materialize(docs.select(row_key(docs).alias("key"), simhash(docs, shingle_words).alias("print"))
+                          .groupBy("print").agg(F.min("key").alias("key")))
+    components = connected_components(fingerprint_links(classes.select(F.col("print").alias("id"), "print"), max_distance))
+    kept = (classes.join(components, F.col("print") == F.col("node"), "left")
+            .groupBy(F.coalesce("component", "print").alias("component")).agg(F.min("key").alias("_key")))
+    return keep_rows(docs, kept.select("_key"))
+
+
 def documents_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate components of all documents: three-word shingles, at most three differing bits."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, max_distance=3)
