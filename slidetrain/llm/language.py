@@ -89,8 +89,18 @@ def predict_language(text: Column, model: dict) -> Column:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that are written in some language."""
-    return docs.where(predict_language(F.col("text"), fit_languages(docs))["lang"] != "und")
+    """The documents, with all their columns, that are written in some language.
+
+    A document without lang gets the predicted one, unless that is ambiguous.
+    If no document has a lang, none can be learned: all texts with a letter stay.
+    """
+    model = fit_languages(docs)
+    if not model["names"]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = docs.where(predict_language(F.col("text"), model)["lang"] != "und")
+    found = predict_language(F.when(F.col("lang").isNull(), F.col("text")), model)
+    return known.withColumn("_found", found).withColumn(
+        "lang", F.coalesce("lang", F.when(~F.col("_found.ambiguous"), F.col("_found.lang")))).drop("_found")
 
 
 def documents_language(spark: SparkSession, tables_dir: str) -> DataFrame:
