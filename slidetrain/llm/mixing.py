@@ -50,7 +50,7 @@ def mix_documents(docs: DataFrame, seed: int = 11) -> DataFrame:
     virtual time at which the document is first through. A source that gets more
     than its size goes through its queue again. The last document that fits a
     source's target in part counts with that part. Null and wordless texts have
-    size 0 and are never taken. Reruns give the same rows. An empty table gives
+    size 0 and are never taken; where a source has no other texts, finish is null. Reruns give the same rows. An empty table gives
     no rows; columns other than doc_id, text and source are not read.
     """
     sized = materialize(docs.select(
@@ -71,7 +71,7 @@ def mix_documents(docs: DataFrame, seed: int = 11) -> DataFrame:
     part = [F.greatest(F.lit(0), F.least("size", F.round("target").cast("long") - (end - F.col("size"))
                                          - F.col("source_size") * again)) for again in range(MOST_REPEATS)]
     return queued.select("doc_id", "source", "size", "source_size", "target",
-                         sum(part[1:], part[0]).cast("long").alias("taken"), (end / F.col("target")).alias("finish"))
+                         sum(part[1:], part[0]).cast("long").alias("taken"), F.try_divide(end, "target").alias("finish"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,12 +91,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = W
     """
     ship_package(docs.sparkSession)
 
-    def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, sequence, rows = Packer(window), TaskContext.get().partitionId() << 36, []
 
         def windows():
             for batch in batches:
-                for doc_id, ids in zip(batch["doc_id"].tolist(), token_ids(batch["text"], tokenizer, end_id), strict=True):
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), token_ids(batch["text"].to_pylist(), tokenizer, end_id), strict=True):
                     yield from packer.add(doc_id, ids)
             yield from packer.close()
 
@@ -107,12 +107,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = W
                 offset += len(ids)
             sequence += 1
             if len(rows) >= 10_000:
-                yield pd.DataFrame(rows, columns=columns)
+                yield table(rows)
                 rows = []
-        yield pd.DataFrame(rows, columns=columns)
+        yield table(rows)
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({c: pa.array([r[i] for r in rows], pa.int64()) for i, c in enumerate(columns)})
 
     columns = [c.split()[0] for c in PIECE.split(", ")]
-    return docs.select("doc_id", "text").mapInPandas(pack, PIECE)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, PIECE)
 
 
 def documents_packed(spark: SparkSession, tables_dir: str) -> DataFrame:

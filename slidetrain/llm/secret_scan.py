@@ -18,6 +18,7 @@ RULES = (
     ("github", "gh[pousr]_[A-Za-z0-9]{36,}", 0, 40),
 )
 MOST_STRINGS = 64
+SLICE_MATCHES = 200
 
 
 def _strings(items) -> set[str] | None:
@@ -63,16 +64,27 @@ def _spans(text: Column, number: int, pattern: str, group: int, least: int) -> C
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
 
-    def step(state, piece):
+    def add_match(state, piece):
         start = state["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["all"]), F.lit(0))
         span = F.array(F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end")))
         return F.struct(end.alias("at"), F.when(F.length(piece["value"]) >= least, F.concat(state["spans"], span))
                         .otherwise(state["spans"]).alias("spans"))
 
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+    def add_slice(state, some):
+        none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+        found = F.aggregate(some, F.struct(state["at"].alias("at"), none.alias("spans")), add_match)
+        return F.struct(found["at"].alias("at"), F.concat(state["spans"], F.array(found["spans"])).alias("spans"))
+
+    def all_spans(found):
+        # Appending copies an array, so texts with very many matches are taken slice by slice.
+        slices = F.transform(F.sequence(F.lit(0), F.floor((F.size(found) - 1) / SLICE_MATCHES).cast("int")),
+                             lambda i: F.slice(found, i * SLICE_MATCHES + 1, SLICE_MATCHES))
+        none = F.array().cast("array<array<struct<start:int,kind:int,end:int>>>")
+        return F.aggregate(slices, F.struct(F.lit(0).alias("at"), none.alias("spans")), add_slice, lambda s: F.flatten(s["spans"]))
+
+    return F.transform(F.array(pieces), all_spans)[0]  # a lambda's argument is computed once
 
 
 def scan_secrets(docs: DataFrame, rules=RULES) -> DataFrame:
