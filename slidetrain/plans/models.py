@@ -97,7 +97,8 @@ def save_models(params: DataFrame, store: str) -> None:
 
 def read_models(spark: SparkSession, store: str) -> DataFrame:
     """All saved models; their ids stay strings, also those that look like numbers."""
-    return spark.read.schema("model_id string, layer int, kind string, i int, j int, value double").parquet(store)
+    return (spark.read.schema("model_id string, layer int, kind string, i int, j int, value double").parquet(store)
+            .select("model_id", "layer", "kind", "i", "j", "value"))
 
 
 # ---- table-level queries -------------------------------------------------
