@@ -1,68 +1,55 @@
-"""Attach embedding vectors to windows.
+"""Windows of embedding vectors.
 
-Every context slot and the target are left-joined to the id-to-vector
-lookup; an unknown id becomes ``d`` zeros. The lookup is broadcast only when a
-count proves it small (``broadcast_max_rows``); above that the same joins run
-as shuffle joins, with adaptive skew splitting for hot ids.
+Every token gets its vector by one join, before windows are made; an unknown id
+becomes zeros. Text repeats few words very often, so ids that fill more than one
+task are counted first, and their tokens are dealt over as many tasks as they need.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
-
-
-def lookup_is_small(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> bool:
-    """True when the lookup has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return lookup.limit(max_rows + 1).count() <= max_rows
+from slidetrain.operators.ordinal import DEFAULT_BLOCK_ROWS
+from slidetrain.operators.windows import sliding_windows
 
-
-def attach_vectors(df: DataFrame, lookup: DataFrame, id_cols: list[str],
-                   broadcast: bool) -> DataFrame:
-    """Left-join one ``_e{i}`` vector column per id column; misses stay null.
-
-    Every slot joins the same projected lookup (only the SQL alias differs), so
-    the physical plans are identical and Spark broadcasts the lookup once and
-    reuses that exchange for the other slots.
-    """
-    base = lookup.select(F.col("token_id").alias("_k"), F.col("embedding").alias("_e"))
-    if broadcast:
-        base = F.broadcast(base)
-    out = df
-    for i, c in enumerate(id_cols):
-        side = base.alias(f"_s{i}")
-        out = (out.join(side, F.col(c) == F.col(f"_s{i}._k"), "left")
-               .select(*[F.col(x) for x in out.columns], F.col(f"_s{i}._e").alias(f"_e{i}")))
-    return out
+ROWS_PER_TASK = 1_000_000
 
 
-def embed_windows(windows: DataFrame, lookup: DataFrame, window_size: int = 4,
-                  embedding_dim: int = 4, broadcast: bool | None = None,
-                  broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-                  keep_cols: tuple = ()) -> DataFrame:
-    """(pos, features, label, unknown) from (pos, context, target) windows.
-
-    features concatenates the context vectors oldest first; label is the
-    target's vector; unknown counts the ids among the w + 1 without a vector.
-    Vectors of another width are used as they are.
-    """
+def embed_tokens(tokens: DataFrame, lookup: DataFrame, embedding_dim: int = 4, pos_col: str = "pos",
+                 rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``tokens`` with ``vector`` (zeros for an unknown id) and ``unknown`` (1 for such an id, else 0)."""
     if embedding_dim < 1:
         raise ValueError("embedding_dim must be at least 1")
-    w = window_size
-    if broadcast is None:
-        # Materialise the lookup once: the size check and all w + 1 joins read this copy.
-        from slidetrain.session import materialize
-        lookup = materialize(lookup.select("token_id", "embedding"))
-        broadcast = lookup_is_small(lookup, broadcast_max_rows)
-    ids = windows.select("pos", *keep_cols,
-                         *[F.col("context")[i].alias(f"_t{i}") for i in range(w)],
-                         F.col("target").alias(f"_t{w}"))
-    joined = attach_vectors(ids, lookup, [f"_t{i}" for i in range(w + 1)], broadcast)
-    zeros = F.array_repeat(F.lit(0.0), embedding_dim)
-    features = F.flatten(F.array(*[F.coalesce(F.col(f"_e{i}"), zeros) for i in range(w)]))
-    label = F.coalesce(F.col(f"_e{w}"), zeros)
-    unknown = sum(F.when(F.col(f"_e{i}").isNull(), 1).otherwise(0) for i in range(w + 1))
-    return joined.select("pos", *keep_cols, features.alias("features"), label.alias("label"),
-                         unknown.cast("int").alias("unknown"))
+    # At most one id per rows_per_task tokens is that frequent, so this table is small.
+    frequent = F.broadcast(tokens.groupBy("token_id").count().where(F.col("count") > rows_per_task)
+                           .select("token_id", F.ceil(F.col("count") / rows_per_task).cast("bigint").alias("_parts")))
+    dealt = tokens.join(frequent, "token_id", "left").withColumn(
+        "_part", F.coalesce(F.pmod(F.col(pos_col), F.col("_parts")), F.lit(0)))
+    copies = lookup.select("token_id", "embedding").join(frequent, "token_id", "left").select(
+        "token_id", "embedding", F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("_parts", F.lit(1)) - 1)).alias("_part"))
+    return dealt.join(copies, ["token_id", "_part"], "left").select(
+        *tokens.columns, F.coalesce("embedding", F.array_repeat(F.lit(0.0), embedding_dim)).alias("vector"),
+        F.col("embedding").isNull().cast("int").alias("unknown"))
+
+
+def embed_windows(tokens: DataFrame, lookup: DataFrame, window_size: int = 4, embedding_dim: int = 4,
+                  group_cols: Sequence[str] = (), pos_col: str = "pos", keep_ids: bool = False,
+                  rows_per_task: int = ROWS_PER_TASK, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """(group..., pos, features, label, unknown) for every window of a dense token sequence.
+
+    features concatenates the context's vectors, oldest first; label is the
+    target's vector; unknown counts the ids among the w + 1 without a vector.
+    Vectors of another width are used as they are. ``keep_ids`` adds context and
+    target, the ids themselves.
+    """
+    embedded = embed_tokens(tokens, lookup, embedding_dim, pos_col, rows_per_task)
+    token = F.struct(*(["token_id"] if keep_ids else []), "vector", "unknown")
+    windows = sliding_windows(embedded.select(*group_cols, pos_col, token.alias("_t")), window_size, pos_col=pos_col,
+                              value_col="_t", group_cols=group_cols, block_rows=block_rows)
+    unknown = F.aggregate("context.unknown", F.col("target.unknown"), lambda n, u: n + u)
+    ids = [F.col(f"{c}.token_id").alias(c) for c in ("context", "target")] if keep_ids else []
+    return windows.select(*group_cols, "pos", *ids, F.flatten("context.vector").alias("features"),
+                          F.col("target.vector").alias("label"), unknown.alias("unknown"))

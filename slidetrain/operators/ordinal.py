@@ -1,18 +1,15 @@
-"""Dense zero-based positions in a total order, computed without a global sort.
+"""Dense zero-based positions in a total order, counted in many tasks.
 
 A DataFrame has no row order, yet windows, batches and the ordered split all
 depend on text order. ``dense_positions`` numbers rows by a lexicographic key
-(for example file, then line number) in two passes:
+(for example file, then line number): the rows are range-partitioned by it and
+sorted, each partition counts its own rows, and the counts of the partitions
+before give every partition its first position. One file with a third of all
+rows, or a file for every row, spread alike.
 
-1. rows are grouped into bounded blocks (key prefix, ``seq div block_rows``)
-   and counted; the running sum over that small block table gives each block
-   its first position;
-2. each block is ranked by its sequence column in a window partitioned by the
-   block, so no window partition ever exceeds ``block_rows`` distinct rows,
-   however skewed a single file or key is.
-
-The block table has ``rows / block_rows`` entries; it is the only part that
-is ordered as a whole.
+Numbering that starts again for every file works in blocks instead (key, ``seq
+div block_rows``): each block ranks its rows, and running sums over the blocks of
+a file give every block its first position.
 """
 
 from __future__ import annotations
@@ -22,7 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slidetrain.session import materialize
+
 DEFAULT_BLOCK_ROWS = 1 << 16
+ROW_BITS = 33  # monotonically_increasing_id: the partition above these bits, the row within it below
 
 
 def block_of(seq_col: str, block_rows: int):
@@ -31,36 +31,42 @@ def block_of(seq_col: str, block_rows: int):
 
 def dense_positions(df: DataFrame, key_cols: Sequence[str], seq_col: str,
                     pos_col: str = "pos", restart_cols: Sequence[str] = (),
-                    block_rows: int = DEFAULT_BLOCK_ROWS, materialize: bool = True) -> DataFrame:
+                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add ``pos_col``: the number of rows before each row in (key_cols, seq_col) order.
 
     Rows must be unique in (key_cols, seq_col) and seq_col must be integral.
     With ``restart_cols`` (a prefix of ``key_cols``) numbering restarts at 0
-    for every distinct value of those columns.
-
-    The ranked rows are needed twice (block sizes and the final join), so by
-    default they are checkpointed once to the shared checkpoint folder; the
-    upstream parse then runs a single time and the checkpoint keeps the block
-    partitioning, so the join shuffles only the small offsets table.
+    for every distinct value of those columns. The ordered rows are checkpointed,
+    so what made them runs a single time.
     """
     if block_rows < 1:
         raise ValueError("block_rows must be at least 1")
-    keys = list(key_cols)
-    restart = list(restart_cols)
+    keys, restart = list(key_cols), list(restart_cols)
     if restart != keys[:len(restart)]:
         raise ValueError("restart_cols must be a prefix of key_cols")
-    blocked = df.withColumn("_blk", block_of(seq_col, block_rows))
-    ranked = blocked.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(seq_col)))
-    if materialize:
-        from slidetrain.session import materialize as checkpointed
-        ranked = checkpointed(ranked)
+    return _restarting(df, keys, seq_col, pos_col, restart, block_rows) if restart else _overall(df, [*keys, seq_col], pos_col)
+
+
+def _overall(df: DataFrame, order: list[str], pos_col: str) -> DataFrame:
+    rows = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                       .withColumn("_id", F.monotonically_increasing_id()))
+    part = F.shiftright("_id", ROW_BITS)
+    counts = dict(map(tuple, rows.groupBy(part).count().collect()))  # one number per partition
+    before, total = [0], 0
+    for number in range(max(counts, default=0)):
+        total += counts.get(number, 0)
+        before.append(total)
+    first = F.element_at(F.lit(before).cast("array<bigint>"), (part + 1).cast("int"))
+    return rows.withColumn(pos_col, first + F.col("_id").bitwiseAND((1 << ROW_BITS) - 1)).drop("_id")
+
+
+def _restarting(df: DataFrame, keys: list[str], seq_col: str, pos_col: str, restart: list[str], block_rows: int) -> DataFrame:
+    ranked = materialize(df.withColumn("_blk", block_of(seq_col, block_rows)).withColumn(
+        "_rn", F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(seq_col))))
     # Block sizes come from the ranked rows themselves, reusing their partitioning.
     counts = ranked.groupBy(*keys, "_blk").agg(F.max("_rn").cast("bigint").alias("_cnt"))
-    before = (Window.partitionBy(*restart).orderBy(*keys, "_blk")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(*keys, "_blk",
-                            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).cast("bigint").alias("_off"))
+    before = Window.partitionBy(*restart).orderBy(*keys, "_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_blk", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).cast("bigint").alias("_off"))
     return (ranked.join(offsets, [*keys, "_blk"])
             .withColumn(pos_col, (F.col("_off") + F.col("_rn") - 1).cast("bigint"))
             .drop("_blk", "_rn", "_off"))

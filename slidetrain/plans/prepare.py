@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from slidetrain.functions.binary import pack_doubles
 from slidetrain.functions.numfmt import plain_csv_line
 from slidetrain.operators.batches import assign_batches, check_batch_size, dataset_stats, stats_lines
-from slidetrain.operators.embed import DEFAULT_BROADCAST_MAX_ROWS, embed_windows
+from slidetrain.operators.embed import embed_windows
 from slidetrain.operators.ordinal import DEFAULT_BLOCK_ROWS, dense_positions
-from slidetrain.operators.windows import sliding_windows
 from slidetrain.plans.samples import make_samples
 from slidetrain.session import read_table, run_dir, table_path
 from slidetrain.session import materialize as checkpointed
@@ -89,8 +88,7 @@ def write_stats(stats: DataFrame, path: str) -> None:
 
 def prepare_samples(spark: SparkSession, token_path: str, embedding_path: str, output_path: str,
                     window_size: int = 4, embedding_dim: int = 4, batch_size: int = 1000,
-                    quarantine: bool = False, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-                    block_rows: int = DEFAULT_BLOCK_ROWS, input_format: str = "parquet") -> DataFrame:
+                    quarantine: bool = False, block_rows: int = DEFAULT_BLOCK_ROWS, input_format: str = "parquet") -> DataFrame:
     """Run sample preparation into ``output_path`` and return the statistics row.
 
     Strict mode (``quarantine=False``) fails on the first malformed line of either
@@ -112,7 +110,7 @@ def prepare_samples(spark: SparkSession, token_path: str, embedding_path: str, o
     tokens = dense_positions(parsed.valid_tokens(), ["file"], "line_no", block_rows=block_rows)
     lookup = latest_embeddings(parsed.valid_embeddings())
     samples = make_samples(tokens, lookup, window_size, embedding_dim, batch_size,
-                           broadcast_max_rows=broadcast_max_rows, block_rows=block_rows)
+                           block_rows=block_rows)
     out = output_path.rstrip("/")
     _write_batches(samples, out)
     stats = stats_of(parsed, window_size, embedding_dim, batch_size)
@@ -180,8 +178,7 @@ def _embedded(spark: SparkSession, tables_dir: str, with_unknown=False) -> DataF
     embedding_lines = read_table(spark, tables_dir, "embedding_lines")
     parsed = parse_inputs(token_lines, embedding_lines, materialize=False)
     tokens = dense_positions(parsed.valid_tokens(), ["file"], "line_no")
-    windows = sliding_windows(tokens.select("pos", "token_id"), 4)
-    return embed_windows(windows, latest_embeddings(parsed.valid_embeddings()), 4, 4)
+    return embed_windows(tokens.select("pos", "token_id"), latest_embeddings(parsed.valid_embeddings()), 4, 4)
 
 
 def run_prepare_samples(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from slidetrain.operators.embed import embed_windows
 from slidetrain.operators.mlp import Mlp, score, squared_error
 from slidetrain.operators.ordinal import dense_positions
-from slidetrain.operators.windows import sliding_windows
 from slidetrain.plans.packed import decode_packed_samples
 from slidetrain.plans.samples import make_samples
 from slidetrain.session import materialize
@@ -187,9 +186,8 @@ def start_windows_per_file(stream: DataFrame, lookup: DataFrame, table: str, che
         touched = tokens.where(F.col("batch") == batch_id).select("file").distinct()
         numbered = dense_positions(tokens.join(touched, "file", "left_semi").select(*LINE_KEY, "token_id"), ["file"],
                                    "line_no", pos_col="k", restart_cols=["file"])
-        windows = sliding_windows(numbered.select("file", "k", "token_id"), window_size, pos_col="k",
-                                  group_cols=["file"], out_pos="pos")
-        embedded = embed_windows(windows, lookup, window_size, embedding_dim, keep_cols=("file",))
+        embedded = embed_windows(numbered.select("file", "k", "token_id"), lookup, window_size, embedding_dim,
+                                 group_cols=["file"], pos_col="k")
         write_batch(embedded.select("file", F.col("pos").alias("start"), "features", "label"),
                     f"{table}/windows", batch_id)
     return _start(stream, merge, checkpoint)

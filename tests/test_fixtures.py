@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slidetrain.functions.binary import pack_doubles, unpack_doubles
 from slidetrain.operators.embed import embed_windows
+from slidetrain.operators.ordinal import dense_positions
 from slidetrain.operators.windows import sliding_windows
 from slidetrain.plans.csv_reports import split_train_validation
 from slidetrain.plans.samples import make_samples
@@ -125,10 +126,21 @@ def test_token_positions_skip_malformed_and_repeats(spark):
 
 
 def test_embed_unknown_count(spark):
-    windows = spark.createDataFrame([(0, [1, 5], 1)], "pos bigint, context array<int>, target int")
+    tokens = spark.createDataFrame([(0, 1), (1, 5), (2, 1)], "pos bigint, token_id int")
     lookup = spark.createDataFrame([(1, [1.0, 2.0])], "token_id int, embedding array<double>")
-    row = embed_windows(windows, lookup, 2, 2).collect()[0]
-    assert row["unknown"] == 1 and row["features"] == [1.0, 2.0, 0.0, 0.0]
+    for rows_per_task in (1, 10):  # at 1 the repeated id is dealt over two tasks
+        row = embed_windows(tokens, lookup, 2, 2, rows_per_task=rows_per_task, keep_ids=True).collect()[0]
+        assert row["unknown"] == 1 and row["features"] == [1.0, 2.0, 0.0, 0.0]
+        assert (row["context"], row["target"], row["label"]) == ([1, 5], 1, [1.0, 2.0])
+
+
+def test_numbering_many_one_line_files(spark):
+    rows = [(f"f{i:05d}", 7 * i % 11) for i in range(5000)] + [("big", n) for n in range(3000)]
+    df = spark.createDataFrame(rows, "file string, line_no bigint").repartition(16)
+    found = [(r["file"], r["line_no"]) for r in dense_positions(df, ["file"], "line_no").orderBy("pos").collect()]
+    assert found == sorted(rows)
+    assert [r["pos"] for r in dense_positions(df, ["file"], "line_no").orderBy("pos").collect()] == list(range(8000))
+    assert dense_positions(df.where("false"), ["file"], "line_no").count() == 0
 
 
 def test_text_files_get_exact_line_numbers(spark, tmp_path):
