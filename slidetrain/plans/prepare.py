@@ -26,10 +26,11 @@ from slidetrain.functions.numfmt import plain_csv_line
 from slidetrain.operators.batches import assign_batches, check_batch_size, dataset_stats, stats_lines
 from slidetrain.operators.embed import embed_windows
 from slidetrain.operators.ordinal import DEFAULT_BLOCK_ROWS, dense_positions
+from slidetrain.plans.refresh import refresh_samples, write_index
 from slidetrain.plans.samples import make_samples
 from slidetrain.session import read_table, run_dir, table_path
 from slidetrain.session import materialize as checkpointed
-from slidetrain.sources.embeddings import classify_embedding_lines, latest_embeddings
+from slidetrain.sources.embeddings import classify_embedding_lines, embedding_lookup, latest_embeddings
 from slidetrain.sources.lines import distinct_lines, read_line_table, unique_lines
 from slidetrain.sources.tokens import classify_token_lines
 
@@ -88,13 +89,16 @@ def write_stats(stats: DataFrame, path: str) -> None:
 
 def prepare_samples(spark: SparkSession, token_path: str, embedding_path: str, output_path: str,
                     window_size: int = 4, embedding_dim: int = 4, batch_size: int = 1000,
-                    quarantine: bool = False, block_rows: int = DEFAULT_BLOCK_ROWS, input_format: str = "parquet") -> DataFrame:
+                    quarantine: bool = False, block_rows: int = DEFAULT_BLOCK_ROWS, input_format: str = "parquet",
+                    keep_index: bool = False) -> DataFrame:
     """Run sample preparation into ``output_path`` and return the statistics row.
 
     Strict mode (``quarantine=False``) fails on the first malformed line of either
     input before writing anything. Quarantine mode sets malformed lines aside in
     ``<out>/_quarantine`` and numbers windows over valid tokens only.
     ``input_format="text"`` reads raw TSV files instead of line tables.
+    ``keep_index=True`` keeps what ``refresh.refresh_samples`` needs to bring the
+    samples up to date when vectors change.
     """
     check_batch_size(batch_size)
     if window_size < 1:
@@ -113,6 +117,8 @@ def prepare_samples(spark: SparkSession, token_path: str, embedding_path: str, o
                            block_rows=block_rows)
     out = output_path.rstrip("/")
     _write_batches(samples, out)
+    if keep_index:
+        write_index(tokens.select("pos", "token_id"), lookup, out, window_size, batch_size)
     stats = stats_of(parsed, window_size, embedding_dim, batch_size)
     write_stats(stats, f"{out}/_stats")
     if quarantine:
@@ -195,6 +201,17 @@ def run_prepare_samples_quarantine(spark: SparkSession, tables_dir: str) -> Data
     return read_samples(spark, out)
 
 
+def run_refresh_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples made before the newest embedding file landed, brought up to date with it: those that changed."""
+    tok, emb = _paths(tables_dir)
+    lines = spark.read.parquet(emb)
+    newest = lines.agg(F.max("landed_at")).first()[0]
+    earlier, out = run_dir(spark, "earlier-vectors"), run_dir(spark, "refreshed")
+    lines.where(F.col("landed_at") < F.lit(newest)).write.parquet(earlier)
+    prepare_samples(spark, tok, earlier, out, quarantine=True, keep_index=True)
+    return refresh_samples(spark, out, embedding_lookup(lines))
+
+
 def run_dataset_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The statistics row of a preparation run, as written next to its samples."""
     tok, emb = _paths(tables_dir)
@@ -258,6 +275,15 @@ EMBED_WINDOWS_SQL = _embedded_sql(with_batch=False, with_unknown=True)
 # The samples a quarantine-mode preparation run writes (batch size 1000).
 PREPARE_SAMPLES_QUARANTINE_SQL = _embedded_sql(with_batch=True, with_unknown=False)
 
+# Samples that differ between a run without the embedding lines that landed last and one with all of them. Printed
+# values tell -0.0 from 0.0 and hold NaN equal to itself.
+REFRESH_SAMPLES_SQL = f"""
+WITH new AS ({PREPARE_SAMPLES_QUARANTINE_SQL}),
+old AS ({PREPARE_SAMPLES_QUARANTINE_SQL.replace("FROM embedding_lines", "FROM earlier_embedding_lines")})
+SELECT new.pos, new.batch_id, new.features, new.label FROM new JOIN old USING (pos)
+WHERE CAST(new.features AS VARCHAR) <> CAST(old.features AS VARCHAR) OR CAST(new.label AS VARCHAR) <> CAST(old.label AS VARCHAR)
+"""
+
 WRITE_SAMPLE_BATCHES_SQL = "WITH s AS (" + PREPARE_SAMPLES_QUARANTINE_SQL + """)
 SELECT batch_id, count(*) AS rows, min(pos) AS min_pos, max(pos) AS max_pos FROM s GROUP BY batch_id
 """
