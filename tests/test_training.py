@@ -1,10 +1,12 @@
 """Training: one shard equals a plain sequential loop; saved models score the same after reload."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from slidetrain.operators.mlp import Mlp, glorot_init, load_model, mean_squared_error, score
 from slidetrain.operators.train import AdamState, adam_epoch, fit_mlp
+from slidetrain.plans import training
 
 
 def sequential_adam(model, x, y, epochs, lr):
@@ -90,3 +92,45 @@ def test_wide_network_scores_with_arrow_path(spark):
     got = np.array([r["prediction"] for r in rows[:10]])
     assert np.allclose(got, model.predict(x), atol=1e-12)
     assert mean_squared_error(score(df.where(F.col("pos") < 10), model)).collect()[0]["n"] == 10
+
+
+def training_lines(spark, path, n=400):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(n, 16)).round(4)
+    lines = [("a.csv", i, ",".join(f"{v:.4f}" for v in [*x[i], x[i, 0] - x[i, 1]])) for i in range(n)]
+    spark.createDataFrame(lines, "file string, line_no bigint, line string").write.parquet(path)
+    return path
+
+
+def test_record_keeps_earlier_runs(spark, tmp_path):
+    lines, record = training_lines(spark, str(tmp_path / "rows")), str(tmp_path / "record")
+    runs = [training.record_training_run(spark, lines, str(tmp_path / "out"), record, epochs=3, hidden=8, minibatch_size=2).collect()
+            for _ in range(2)]
+    assert spark.read.parquet(record).count() == sum(map(len, runs))
+    for rows in runs:
+        assert len({r.run_id for r in rows}) == 1
+        events = sorted((r for r in rows if r.shard is None), key=lambda r: (r.epoch, r.event != "epoch_start"))
+        assert [(r.epoch, r.event) for r in events] == [(e, x) for e in (1, 2, 3) for x in ("epoch_start", "epoch_end")]
+        assert all(a.score == b.score for a, b in zip(events[1::2], events[2::2]))
+        assert events[-1].score < events[0].score
+        assert [r.elapsed_ms for r in events] == sorted(r.elapsed_ms for r in events) and events[0].elapsed_ms == 0
+        # 320 training rows, 4 shards, 2 rows an update: 40 updates a shard and epoch
+        found = sorted((r.shard, r.iteration, r.epoch) for r in rows if r.event == "iteration")
+        assert found == [(s, i, 1 + (i - 1) // 40) for s in range(4) for i in range(10, 121, 10)]
+
+
+def test_tuning_saves_the_best_epoch(spark, tmp_path):
+    lines = training_lines(spark, str(tmp_path / "rows"))
+    rows = training.tune_regressor(spark, lines, str(tmp_path / "out"), (4, 8), (0.01, 0.3), epochs=4).collect()
+    assert len(rows) == 4 and [r.validation_mse for r in rows if r.chosen] == [min(r.validation_mse for r in rows)]
+    _, validation = training.csv_splits(spark, lines)
+    saved = load_model(spark.read.parquet(str(tmp_path / "out" / "model")))
+    chosen = next(r for r in rows if r.chosen)
+    assert saved.hidden == chosen.hidden_size
+    assert np.isclose(mean_squared_error(score(validation, saved)).first()["mse"], chosen.validation_mse, rtol=1e-9)
+    alone = fit_mlp(training.csv_splits(spark, lines)[0], glorot_init(16, chosen.hidden_size, 1, 12345), chosen.best_epoch,
+                    chosen.learning_rate, minibatch_size=8)
+    assert np.allclose(alone.model.flat(), saved.flat(), rtol=0, atol=1e-12)
+    spark.createDataFrame([("a.csv", 0, "1.0,2.0")], "file string, line_no bigint, line string").write.parquet(str(tmp_path / "short"))
+    with pytest.raises(ValueError, match="empty"):
+        training.tune_regressor(spark, str(tmp_path / "short"), str(tmp_path / "none"))
