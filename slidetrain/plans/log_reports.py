@@ -32,6 +32,14 @@ def loss_curve_per_run(history: DataFrame) -> DataFrame:
                     "mean_score", "last_iteration"))
 
 
+def epoch_time_per_run(history: DataFrame) -> DataFrame:
+    """Per run and epoch with both lines: when it started (its first start line) and ended (its last end line), in seconds between."""
+    start, end = (F.when(F.col("event") == event, F.struct("seq", "logged_at")) for event in ("epoch_start", "epoch_end"))
+    times = history.groupBy("run_id", "epoch").agg(F.min(start)["logged_at"].alias("started"), F.max(end)["logged_at"].alias("ended"))
+    both = times.where(F.col("started").isNotNull() & F.col("ended").isNotNull())
+    return both.select("run_id", "epoch", "started", "ended", seconds_between("started", "ended").alias("seconds"))
+
+
 def best_epoch_per_run(history: DataFrame) -> DataFrame:
     """Per run: epoch count, best finite loss (earliest on a tie), last loss, finished."""
     loss = F.col("event") == "epoch_loss"
@@ -112,6 +120,11 @@ def run_best_epoch_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best_epoch_per_run(_history(spark, tables_dir))
 
 
+def run_epoch_time_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wall time of every epoch that logged its start and end."""
+    return epoch_time_per_run(_history(spark, tables_dir))
+
+
 def run_diverging_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diverging_runs(_history(spark, tables_dir))
 
@@ -190,6 +203,15 @@ SELECT run_id, count(*) FILTER (WHERE event = 'epoch_loss') AS epochs,
 FROM h GROUP BY run_id
 """
 
+# Wall time of every epoch with a start and an end line: the first start and the last end count.
+EPOCH_TIME_PER_RUN_SQL = "WITH h AS (" + TRAINING_HISTORY_SQL + """),
+t AS (SELECT run_id, epoch, min_by(logged_at, seq) FILTER (event = 'epoch_start') AS started,
+             max_by(logged_at, seq) FILTER (event = 'epoch_end') AS ended
+      FROM h GROUP BY run_id, epoch)
+SELECT run_id, epoch, started, ended, (epoch_us(ended) - epoch_us(started)) / 1e6 AS seconds
+FROM t WHERE started IS NOT NULL AND ended IS NOT NULL
+"""
+
 DIVERGING_RUNS_SQL = _LOSSES + """,
 b AS (
   SELECT run_id, epoch, loss,

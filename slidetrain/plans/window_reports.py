@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slidetrain.operators.batches import assign_batches, batch_summary
+from slidetrain.operators.embed import embed_tokens
 from slidetrain.operators.ordinal import dense_positions
 from slidetrain.operators.windows import sliding_windows
 from slidetrain.session import read_table
+from slidetrain.sources.embeddings import embedding_lookup
 from slidetrain.sources.tokens import parse_token_lines, valid_token_lines
 
 
@@ -39,7 +41,7 @@ def top_targets(windows: DataFrame, k: int = 20) -> DataFrame:
     so only k rows per partition are merged.
     """
     counts = windows.groupBy("target").agg(F.count(F.lit(1)).alias("windows"))
-    total = windows.agg(F.count(F.lit(1)).alias("_total"))
+    total = counts.agg(F.sum("windows").alias("_total"))
     top = counts.orderBy(F.col("windows").desc(), F.col("target").asc()).limit(k)
     from pyspark.sql import Window
     ranked = top.withColumn("rank", F.row_number().over(
@@ -118,6 +120,18 @@ def windows_per_file(token_lines: DataFrame, window_size: int = 4) -> DataFrame:
                            group_cols=["file"], out_pos="start")
 
 
+def sample_quality_by_file(token_lines: DataFrame, lookup: DataFrame, window_size: int = 4) -> DataFrame:
+    """Per file, how many of its windows hold a token without a vector; the file with the largest share ranks first."""
+    tokens = dense_positions(valid_token_lines(token_lines), ["file"], "line_no", pos_col="k", restart_cols=["file"])
+    known = embed_tokens(tokens.select("file", "k", "token_id"), lookup, pos_col="k")
+    windows = sliding_windows(known, window_size, pos_col="k", value_col="unknown", group_cols=["file"])
+    bad = (F.array_max("context") + F.col("target") > 0).cast("bigint")
+    files = (windows.groupBy("file").agg(F.count(F.lit(1)).alias("windows"), F.sum(bad).alias("unknown_windows"))
+             .withColumn("share", F.col("unknown_windows") / F.col("windows")).withColumn("_clean", -F.col("share")))
+    return dense_positions(files, ["_clean"], "file", pos_col="_r").select(
+        "file", "windows", "unknown_windows", "share", (F.col("_r") + 1).alias("rank"))
+
+
 # ---- table-level queries -------------------------------------------------
 
 def _windows(spark: SparkSession, tables_dir: str, w: int = 4) -> DataFrame:
@@ -129,6 +143,12 @@ def run_sliding_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _windows(spark, tables_dir)
 
 
+def run_sample_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token files by the share of their windows that hold an unknown token."""
+    return sample_quality_by_file(read_table(spark, tables_dir, "token_lines"),
+                                  embedding_lookup(read_table(spark, tables_dir, "embedding_lines")))
+
+
 def run_bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bigram_counts(parse_token_lines(read_table(spark, tables_dir, "token_lines")))
 
@@ -236,3 +256,21 @@ SELECT CAST(s.w AS INTEGER) AS w, coalesce(windows, 0) AS windows, coalesce(dist
        coalesce(distinct_pairs, 0) AS distinct_pairs, coalesce(singleton_pairs, 0) AS singleton_pairs
 FROM s LEFT JOIN agg USING (w) LEFT JOIN ctxs USING (w)
 """
+
+
+def _sample_quality_sql() -> str:
+    from slidetrain.plans.embedding_reports import LATEST_EMBEDDINGS_SQL
+    return f"""
+WITH w AS ({WINDOWS_PER_FILE_SQL}), v AS (SELECT token_id FROM ({LATEST_EMBEDDINGS_SQL})),
+ids AS (SELECT file, start, unnest(list_append(context, target)) AS token_id FROM w),
+bad AS (SELECT DISTINCT file, start FROM ids WHERE token_id NOT IN (SELECT token_id FROM v)),
+f AS (SELECT w.file, count(*) AS windows, count(bad.start) AS unknown_windows
+      FROM w LEFT JOIN bad USING (file, start) GROUP BY w.file)
+SELECT file, windows, unknown_windows, unknown_windows / windows AS share,
+       row_number() OVER (ORDER BY unknown_windows / windows DESC, file) AS rank
+FROM f
+"""
+
+
+# Files ranked by the share of windows in which some token has no vector.
+SAMPLE_QUALITY_BY_FILE_SQL = _sample_quality_sql()
