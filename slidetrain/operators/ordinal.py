@@ -15,8 +15,9 @@ a file give every block its first position.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slidetrain.session import materialize
@@ -47,19 +48,29 @@ def dense_positions(df: DataFrame, key_cols: Sequence[str], seq_col: str,
     return _restarting(df, keys, seq_col, pos_col, restart, block_rows) if restart else _overall(df, [*keys, seq_col], pos_col)
 
 
+def _before_part(sums: DataFrame, part: Column) -> Column:
+    """For a partition number: the total of all partitions before it, from ``sums`` (partition, total)."""
+    totals = dict(map(tuple, sums.collect()))  # one number per partition
+    before = [0, *accumulate(totals.get(number, 0) for number in range(max(totals, default=0)))]
+    return F.element_at(F.lit(before).cast("array<bigint>"), (part + 1).cast("int"))
+
+
 def _overall(df: DataFrame, order: list[str], pos_col: str) -> DataFrame:
     rows = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order)
                        .withColumn("_id", F.monotonically_increasing_id()))
     part = F.shiftright("_id", ROW_BITS)
-    counts = dict(map(tuple, rows.groupBy(part).count().collect()))  # one number per partition
-    before, total = [0], 0
-    for number in range(max(counts, default=0)):
-        total += counts.get(number, 0)
-        before.append(total)
-    first = F.element_at(F.lit(before).cast("array<bigint>"), (part + 1).cast("int"))
+    first = _before_part(rows.groupBy(part).count(), part)
     return rows.withColumn(pos_col, first + F.col("_id").bitwiseAND((1 << ROW_BITS) - 1)).drop("_id")
 
 
+def running_sums(df: DataFrame, order_cols: Sequence[str], value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the sum of the integers ``value_col`` over all rows before each row in the order of ``order_cols``."""
+    rows = materialize(df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id()))
+    earlier = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    first = _before_part(rows.groupBy("_part").agg(F.sum(value_col)), F.col("_part"))
+    return rows.withColumn(out_col, first + F.coalesce(F.sum(value_col).over(earlier), F.lit(0))).drop("_part")
+
+
 def _restarting(df: DataFrame, keys: list[str], seq_col: str, pos_col: str, restart: list[str], block_rows: int) -> DataFrame:
     ranked = materialize(df.withColumn("_blk", block_of(seq_col, block_rows)).withColumn(
         "_rn", F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(seq_col))))

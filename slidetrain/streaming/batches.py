@@ -36,10 +36,3 @@ def read_batches(spark: SparkSession, table: str, schema: str, before: int | Non
     if before is not None:
         df = df.where(F.col("batch") < before)
     return df
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-

@@ -5,31 +5,36 @@ Each ``start_*`` function takes a streaming DataFrame (for example
 given checkpoint location, and returns it; the matching ``read_*`` function
 returns the job's table as it stands. Per-batch work runs in ``foreachBatch``
 on the executors; output lands in exactly-once batch tables (see ``batches``).
+Rows that arrive again are told from new ones by the keys in Spark's state store,
+so the work of a batch follows its own rows, and a restart repeats nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slidetrain.operators.embed import embed_windows
+from slidetrain.operators.batches import assign_batches
+from slidetrain.operators.embed import embed_tokens, embed_windows
 from slidetrain.operators.mlp import Mlp, score, squared_error
-from slidetrain.operators.ordinal import dense_positions
+from slidetrain.operators.ordinal import dense_positions, running_sums
+from slidetrain.operators.windows import sliding_windows
 from slidetrain.plans.packed import decode_packed_samples
-from slidetrain.plans.samples import make_samples
 from slidetrain.session import materialize
-from slidetrain.sources.embeddings import classify_embedding_lines, latest_embeddings
+from slidetrain.sources.embeddings import classify_embedding_lines
 from slidetrain.sources.tokens import classify_token_lines
 from slidetrain.sources.train_logs import training_history
 from slidetrain.streaming.batches import read_batches, write_batch
 
 LINE_KEY = ["file", "line_no"]
 VALID_ROWS = "file string, line_no bigint, token_id int"
+FILE_ROWS = "file string, tokens bigint"
+WINDOW_ROWS = "file string, start bigint, features array<double>, label array<double>"
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, trigger_available_now: bool = True) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, fn, checkpoint: str, trigger_available_now: bool = True, mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(fn).outputMode(mode).option("checkpointLocation", checkpoint)
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -45,59 +50,48 @@ TOKEN_ROWS = "file string, line_no bigint, line string, written_at timestamp, la
 
 
 def start_dedupe_token_lines(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Merge arriving token lines into ``<table>/rows`` by (file, line_no); count copies."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        grouped = (batch.groupBy(*LINE_KEY)
-                   .agg(F.max(F.struct("landed_at", "written_at", "line")).alias("_r"),
-                        F.count(F.lit(1)).alias("copies")))
-        grouped = materialize(grouped)
-        earlier = read_batches(spark, f"{table}/rows", TOKEN_ROWS, before=batch_id)
-        fresh = _new_keys(grouped, earlier, LINE_KEY).select(
-            *LINE_KEY, "_r.line", "_r.written_at", "_r.landed_at")
-        write_batch(fresh, f"{table}/rows", batch_id)
-        write_batch(grouped.select(*LINE_KEY, "copies"), f"{table}/copies", batch_id)
-    return _start(stream, merge, checkpoint)
+    """Keep every (file, line_no) once in ``table``, with the number of copies that have arrived."""
+    merged = stream.groupBy(*LINE_KEY).agg(F.max(F.struct("landed_at", "written_at", "line")).alias("_r"), F.count(F.lit(1)).alias("copies"))
+    rows = merged.select(*LINE_KEY, "_r.line", "_r.written_at", "_r.landed_at", "copies")
+    return _start(rows, lambda batch, batch_id: write_batch(batch, table, batch_id), checkpoint, mode="update")
 
 
 def read_dedupe_token_lines(spark: SparkSession, table: str) -> DataFrame:
-    rows = read_batches(spark, f"{table}/rows", TOKEN_ROWS).drop("batch")
-    copies = (read_batches(spark, f"{table}/copies", "file string, line_no bigint, copies bigint")
-              .groupBy(*LINE_KEY).agg(F.sum("copies").cast("bigint").alias("copies")))
-    return rows.join(copies, LINE_KEY).select(*LINE_KEY, "line", "written_at", "landed_at", "copies")
+    """Each line as it was last updated."""
+    rows = read_batches(spark, table, TOKEN_ROWS + ", copies bigint")
+    newest = F.max(F.struct("batch", "line", "written_at", "landed_at", "copies")).alias("_r")
+    return rows.groupBy(*LINE_KEY).agg(newest).select(*LINE_KEY, "_r.line", "_r.written_at", "_r.landed_at", "_r.copies")
 
 
 # ---- the embedding lookup, merged as files land ----------------------------
 
+LOOKUP_ROWS = "token_id int, last struct<file:string,line_no:bigint,embedding:array<double>>, lines bigint"
+
+
 def start_upsert_embedding_lookup(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Quarantine malformed lines; keep each valid line once; rebuild lookup rows of touched ids.
+    """Quarantine malformed lines; bring the lookup rows of the ids on new lines up to date.
 
     Which vector wins is decided by text order (file, line_no), not arrival, so a
     late file that sorts earlier never overrides a later one.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        classified = materialize(classify_embedding_lines(batch.select("file", "line_no", "line").distinct()))
-        write_batch(classified.where(~F.col("valid")).select(*LINE_KEY, "line", "reason"),
-                    f"{table}/quarantine", batch_id)
-        earlier = read_batches(spark, f"{table}/lines",
-                               "file string, line_no bigint, token_id int, embedding array<double>",
-                               before=batch_id)
-        fresh = _new_keys(classified.where("valid").select(*LINE_KEY, "token_id", "embedding"), earlier, LINE_KEY)
-        write_batch(fresh, f"{table}/lines", batch_id)
-        touched = fresh.select("token_id").distinct()
-        all_lines = read_batches(spark, f"{table}/lines", VALID_ROWS + ", embedding array<double>",
-                                 before=batch_id + 1)
-        updated = latest_embeddings(all_lines.join(touched, "token_id"))
-        write_batch(updated, f"{table}/lookup", batch_id)
-    return _start(stream, merge, checkpoint)
+        classified = materialize(classify_embedding_lines(batch.select("file", "line_no", "line")))
+        write_batch(classified.where(~F.col("valid")).select(*LINE_KEY, "line", "reason"), f"{table}/quarantine", batch_id)
+        new = classified.where("valid").groupBy("token_id").agg(
+            F.max(F.struct("file", "line_no", "embedding")).alias("last"), F.count(F.lit(1)).alias("lines"))
+        earlier = read_batches(batch.sparkSession, f"{table}/lookup", LOOKUP_ROWS, before=batch_id).join(new, "token_id", "left_semi")
+        before = earlier.groupBy("token_id").agg(F.max(F.struct("batch", "last", "lines")).alias("_b"))
+        write_batch(new.join(before, "token_id", "left").select(
+            "token_id", F.greatest("last", "_b.last").alias("last"),
+            (F.col("lines") + F.coalesce("_b.lines", F.lit(0))).alias("lines")), f"{table}/lookup", batch_id)
+    return _start(stream.dropDuplicates(LINE_KEY), merge, checkpoint)
 
 
 def read_embedding_lookup(spark: SparkSession, table: str) -> DataFrame:
     """Latest row per id across lookup updates (later batches supersede earlier ones)."""
-    updates = read_batches(spark, f"{table}/lookup", "token_id int, embedding array<double>, lines bigint")
-    return (updates.groupBy("token_id").agg(F.max(F.struct("batch", "embedding", "lines")).alias("_u"))
-            .select("token_id", F.col("_u.embedding").alias("embedding"), F.col("_u.lines").alias("lines")))
+    updates = read_batches(spark, f"{table}/lookup", LOOKUP_ROWS)
+    return (updates.groupBy("token_id").agg(F.max(F.struct("batch", "last", "lines")).alias("_u"))
+            .select("token_id", F.col("_u.last.embedding").alias("embedding"), F.col("_u.lines").alias("lines")))
 
 
 # ---- unknown-token rate per arrival hour ------------------------------------
@@ -105,15 +99,13 @@ def read_embedding_lookup(spark: SparkSession, table: str) -> DataFrame:
 def start_unknown_rate(stream: DataFrame, lookup: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Keep every valid token once, by (file, line_no), with its arrival time and whether it has a vector.
 
-    No row is too late to count: repeats are found in the table, not by a watermark.
+    No row is too late to count.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(batch.sparkSession, f"{table}/tokens", "file string, line_no bigint", before=batch_id)
-        fresh = _new_keys(classify_token_lines(batch.dropDuplicates(LINE_KEY)).where("valid"), earlier, LINE_KEY)
         known = lookup.select("token_id").distinct().withColumn("_known", F.lit(True))
-        write_batch(fresh.join(known, "token_id", "left").select(
+        write_batch(classify_token_lines(batch).where("valid").join(known, "token_id", "left").select(
             *LINE_KEY, "landed_at", F.col("_known").isNull().alias("unknown")), f"{table}/tokens", batch_id)
-    return _start(stream, merge, checkpoint)
+    return _start(stream.dropDuplicates(LINE_KEY), merge, checkpoint)
 
 
 def read_unknown_rate(spark: SparkSession, table: str) -> DataFrame:
@@ -130,22 +122,23 @@ def start_token_counts_hourly(stream: DataFrame, table: str, checkpoint: str,
                               max_lateness_seconds: int = 7200) -> StreamingQuery:
     """Count valid tokens per written_at hour; drop files written over 2 h before the newest seen.
 
-    Each micro-batch is one arrival (files landing together). The newest
-    written_at of earlier arrivals is read back from the batch table, so the
-    rule is exact across restarts: a file is late if its written_at is more than
-    ``max_lateness_seconds`` before the largest written_at of files that landed
-    strictly earlier.
+    The files of earlier batches are read back from the batch table, so the rule is
+    exact however arrivals are dealt over batches, and across restarts: a file is late
+    if its written_at is more than ``max_lateness_seconds`` before the largest
+    written_at of files that landed strictly earlier.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        files = batch.groupBy("file").agg(F.max("written_at").alias("written_at"),
-                                          F.max("landed_at").alias("landed_at"))
-        seen = read_batches(spark, f"{table}/files", "file string, written_at timestamp, landed_at timestamp, "
+        files = materialize(batch.groupBy("file").agg(F.max("written_at").alias("written_at"), F.max("landed_at").alias("landed_at")))
+        seen = read_batches(batch.sparkSession, f"{table}/files", "file string, written_at timestamp, landed_at timestamp, "
                             "late boolean, newest_before timestamp", before=batch_id)
-        newest = seen.agg(F.max("written_at").alias("newest_before"))
-        marked = files.crossJoin(F.broadcast(newest)).withColumn(
-            "late", F.coalesce(F.unix_micros("written_at") <
-                               F.unix_micros("newest_before") - F.lit(max_lateness_seconds * 1_000_000), F.lit(False)))
+        # One row per arrival: the newest file of all arrivals before it.
+        arrivals = seen.select("written_at", "landed_at").union(files.select("written_at", "landed_at")).groupBy("landed_at").agg(
+            F.max("written_at").alias("_newest"))
+        before = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+        marked = files.join(arrivals.select("landed_at", F.max("_newest").over(before).alias("newest_before")), "landed_at").select(
+            "file", "written_at", "landed_at", F.coalesce(
+                F.unix_micros("written_at") < F.unix_micros("newest_before") - F.lit(max_lateness_seconds * 1_000_000),
+                F.lit(False)).alias("late"), "newest_before")
         marked = materialize(marked)
         write_batch(marked, f"{table}/files", batch_id)
         counted = marked.where(~F.col("late")).select("file")
@@ -174,70 +167,76 @@ def read_dropped_files(spark: SparkSession, table: str) -> DataFrame:
 
 # ---- windows per token file, as each file lands -----------------------------
 
+def _rebuild_files(batch: DataFrame, lookup: DataFrame, table: str, batch_id: int, window_size: int, embedding_dim: int) -> None:
+    """Write the windows of every file on whose lines ``batch`` has news, and what its neighbours need to know of it.
+
+    Only batches that held earlier parts of these files are read again.
+    """
+    spark = batch.sparkSession
+    classified = materialize(classify_token_lines(batch.select("file", "line_no", "line")))
+    write_batch(classified.where(~F.col("valid")).select(*LINE_KEY, "line", "reason"), f"{table}/quarantine", batch_id)
+    valid = classified.where("valid").select(*LINE_KEY, "token_id")
+    write_batch(valid, f"{table}/tokens", batch_id)
+    touched = valid.select("file").distinct()
+    parts = read_batches(spark, f"{table}/files", FILE_ROWS, before=batch_id).join(touched, "file", "left_semi")
+    earlier = [r["batch"] for r in parts.select("batch").distinct().collect()]
+    tokens = read_batches(spark, f"{table}/tokens", VALID_ROWS).where(F.col("batch").isin(batch_id, *earlier))
+    numbered = materialize(dense_positions(tokens.join(touched, "file", "left_semi").select(*LINE_KEY, "token_id"), ["file"],
+                                           "line_no", pos_col="k", restart_cols=["file"]).select("file", "k", "token_id"))
+    windows = embed_windows(numbered, lookup, window_size, embedding_dim, group_cols=["file"], pos_col="k")
+    write_batch(windows.select("file", F.col("pos").alias("start"), "features", "label"), f"{table}/windows", batch_id)
+    sizes = numbered.groupBy("file").agg((F.max("k") + 1).alias("tokens"))
+    ends = numbered.join(sizes, "file").where((F.col("k") < window_size) | (F.col("k") >= F.col("tokens") - window_size))
+    write_batch(embed_tokens(ends.select("file", "k", "token_id"), lookup, embedding_dim, "k").select("file", "k", "vector"),
+                f"{table}/ends", batch_id)
+    write_batch(sizes, f"{table}/files", batch_id)
+
+
+def _newest(spark: SparkSession, table: str, name: str, schema: str) -> DataFrame:
+    """The rows of each file as it was last rebuilt."""
+    rows = read_batches(spark, f"{table}/{name}", schema)
+    files = read_batches(spark, f"{table}/files", FILE_ROWS).groupBy("file").agg(F.max("batch").alias("batch"))
+    return rows.join(files, ["file", "batch"], "left_semi").drop("batch")
+
+
 def start_windows_per_file(stream: DataFrame, lookup: DataFrame, table: str, checkpoint: str,
                            window_size: int = 4, embedding_dim: int = 4) -> StreamingQuery:
     """Embedded windows of every file, rebuilt from all of its lines when more of them land."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        valid = classify_token_lines(batch.select("file", "line_no", "line").dropDuplicates(LINE_KEY)).where("valid")
-        earlier = read_batches(spark, f"{table}/tokens", VALID_ROWS, before=batch_id)
-        write_batch(_new_keys(valid.select(*LINE_KEY, "token_id"), earlier, LINE_KEY), f"{table}/tokens", batch_id)
-        tokens = read_batches(spark, f"{table}/tokens", VALID_ROWS, before=batch_id + 1)
-        touched = tokens.where(F.col("batch") == batch_id).select("file").distinct()
-        numbered = dense_positions(tokens.join(touched, "file", "left_semi").select(*LINE_KEY, "token_id"), ["file"],
-                                   "line_no", pos_col="k", restart_cols=["file"])
-        embedded = embed_windows(numbered.select("file", "k", "token_id"), lookup, window_size, embedding_dim,
-                                 group_cols=["file"], pos_col="k")
-        write_batch(embedded.select("file", F.col("pos").alias("start"), "features", "label"),
-                    f"{table}/windows", batch_id)
-    return _start(stream, merge, checkpoint)
+    return _start(stream.dropDuplicates(LINE_KEY), lambda batch, batch_id: _rebuild_files(
+        batch, lookup, table, batch_id, window_size, embedding_dim), checkpoint)
 
 
 def read_windows_per_file(spark: SparkSession, table: str) -> DataFrame:
     """The windows of every file as last rebuilt."""
-    windows = read_batches(spark, f"{table}/windows",
-                           "file string, start bigint, features array<double>, label array<double>")
-    newest = windows.groupBy("file").agg(F.max("batch").alias("batch"))
-    return windows.join(newest, ["file", "batch"], "left_semi").drop("batch")
+    return _newest(spark, table, "windows", WINDOW_ROWS)
 
 
 # ---- incremental sample preparation ---------------------------------------
 
 def start_prepare_samples(stream: DataFrame, lookup: DataFrame, table: str, checkpoint: str,
-                          window_size: int = 4, embedding_dim: int = 4, batch_size: int = 1000) -> StreamingQuery:
-    """Keep ``<table>/samples`` equal to a full run over the valid lines landed so far.
+                          window_size: int = 4, embedding_dim: int = 4) -> StreamingQuery:
+    """Keep what ``read_prepared_samples`` makes the samples of all lines landed so far from.
 
-    New valid lines are merged by (file, line_no). Positions follow text order,
-    so a late file shifts every position after it: the batch recomputes samples
-    from the first output batch the new lines can touch and overwrites those
-    batch folders; earlier batches stay as they are.
+    Windows are stored by file and place in it. A late file moves the samples of all
+    files after it, but only its own windows are written: positions follow from the
+    files' sizes, and the few windows that reach from one file into the next from the
+    files' first and last tokens.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        classified = materialize(classify_token_lines(batch.select("file", "line_no", "line").distinct()))
-        write_batch(classified.where(~F.col("valid")).select(*LINE_KEY, "line", "reason"),
-                    f"{table}/quarantine", batch_id)
-        earlier = read_batches(spark, f"{table}/tokens", "file string, line_no bigint, token_id int",
-                               before=batch_id)
-        fresh = _new_keys(classified.where("valid").select(*LINE_KEY, "token_id"), earlier, LINE_KEY)
-        write_batch(fresh, f"{table}/tokens", batch_id)
-        tokens = read_batches(spark, f"{table}/tokens", VALID_ROWS, before=batch_id + 1).select(*LINE_KEY, "token_id")
-        first_file = fresh.agg(F.min("file").alias("f")).collect()[0]["f"]
-        if first_file is None:
-            return
-        before_count = tokens.where(F.col("file") < F.lit(first_file)).count()
-        first_batch = max(before_count - window_size, 0) // batch_size
-        numbered = dense_positions(tokens, ["file"], "line_no")
-        samples = make_samples(numbered, lookup, window_size, embedding_dim, batch_size)
-        changed = samples.where(F.col("batch_id") >= F.lit(first_batch))
-        (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(f"{table}/samples"))
-    return _start(stream, merge, checkpoint)
+    return start_windows_per_file(stream, lookup, table, checkpoint, window_size, embedding_dim)
 
 
-def read_prepared_samples(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(f"{table}/samples").select(
-        "pos", F.col("batch_id").cast("bigint"), "features", "label")
+def read_prepared_samples(spark: SparkSession, table: str, window_size: int = 4, batch_size: int = 1000) -> DataFrame:
+    """(pos, batch_id, features, label): what a full run over the valid lines landed so far would write."""
+    starts = running_sums(_newest(spark, table, "files", FILE_ROWS), ["file"], "tokens", "_first").select("file", "_first")
+    inside = _newest(spark, table, "windows", WINDOW_ROWS).join(starts, "file").select(
+        (F.col("_first") + F.col("start")).alias("pos"), "features", "label")
+    ends = _newest(spark, table, "ends", "file string, k bigint, vector array<double>").join(starts, "file").select(
+        (F.col("_first") + F.col("k")).alias("pos"), F.struct((F.col("_first") + F.col("k")).alias("pos"), "file", "vector").alias("_t"))
+    # Of the windows over these tokens, those without a gap that begin and end in different files.
+    across = sliding_windows(ends, window_size, value_col="_t").where(
+        (F.col("target.pos") == F.col("pos") + window_size) & (F.col("target.file") != F.col("context")[0]["file"]))
+    samples = inside.unionByName(across.select("pos", F.flatten("context.vector").alias("features"), F.col("target.vector").alias("label")))
+    return assign_batches(samples, batch_size).select("pos", "batch_id", "features", "label")
 
 
 # ---- training history and divergence alerts from shipped logs ---------------
@@ -314,15 +313,11 @@ def start_score_samples(stream: DataFrame, model: Mlp, table: str, checkpoint: s
     key = ["run_id", "batch_id", "seq"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         decoded = materialize(decode_packed_samples(batch, model.inputs, model.outputs))
         write_batch(decoded.where(~F.col("ok")).select(*key, "reason"), f"{table}/quarantine", batch_id)
-        earlier = read_batches(spark, f"{table}/scored", "run_id string, batch_id bigint, seq bigint",
-                               before=batch_id)
-        fresh = _new_keys(decoded.where("ok").select(*key, "features", "label"), earlier, key)
-        scored = score(fresh, model).select(*key, "prediction", squared_error().alias("mse"))
+        scored = score(decoded.where("ok").select(*key, "features", "label"), model).select(*key, "prediction", squared_error().alias("mse"))
         write_batch(scored, f"{table}/scored", batch_id)
-    return _start(stream, merge, checkpoint)
+    return _start(stream.dropDuplicates(key), merge, checkpoint)
 
 
 def read_scored_samples(spark: SparkSession, table: str) -> DataFrame:

@@ -66,3 +66,30 @@ def test_numeric_model_ids_stay_strings_and_history_is_the_last_runs(spark, tmp_
     for _ in range(2):
         save_fit(spark, model, [{"epoch": 1, "train_mse_before": 0.5, "validation_mse_after": None}], str(tmp_path / "fit"))
     assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "fit/history")).collect()] == [(1, 0.5, None)]
+
+
+def test_samples_of_files_in_any_order_equal_a_full_run(spark, lookup):
+    files = {"b": range(3, 12), "a": range(2), "d": range(6), "c": range(1), "bb": range(2, 5)}  # some shorter than a window
+    rows = {f: [(f, n, f"w\t{(3 * n + len(f)) % 7}\t1", NOON, NOON) for n in numbers] for f, numbers in files.items()}
+    out, landing = run_dir(spark, "samples"), run_dir(spark, "landing")
+    sequence = []
+    for f in ("d", "b", "a", "bb", "c"):
+        land(spark, rows[f] + rows["d"][:2], landing, lambda s: jobs.start_prepare_samples(s, lookup, out, f"{out}/checkpoint"))
+        sequence = [r for g in sorted(rows) if g in sequence or g == f for r in [g]]
+        vectors = [[float(i)] * 4 if (i := int(r[2].split("\t")[1])) < 6 else [0.0] * 4 for g in sequence for r in rows[g]]
+        found = {r.pos: (r.features, r.label) for r in jobs.read_prepared_samples(spark, out).collect()}
+        assert found == {p: (sum(vectors[p:p + 4], []), vectors[p + 4]) for p in range(len(vectors) - 4)}
+
+
+def test_no_samples_yet(spark, lookup):
+    out, landing = run_dir(spark, "samples"), run_dir(spark, "landing")
+    land(spark, token_rows(range(3)), landing, lambda s: jobs.start_prepare_samples(s, lookup, out, f"{out}/checkpoint"))
+    assert jobs.read_prepared_samples(spark, out).collect() == []
+
+
+def test_lateness_within_one_batch(spark):
+    hours = {"a": (9, 9), "b": (5, 10), "c": (8, 10), "d": (5, 9)}  # hours written and landed; b was written 4 hours before a, which landed earlier
+    rows = [(f, 0, "w\t1\t1", NOON + dt.timedelta(hours=w), NOON + dt.timedelta(hours=n)) for f, (w, n) in hours.items()]
+    out, landing = run_dir(spark, "hourly"), run_dir(spark, "landing")
+    land(spark, rows, landing, lambda s: jobs.start_token_counts_hourly(s, out, f"{out}/checkpoint"))
+    assert [r.file for r in jobs.read_dropped_files(spark, out).collect()] == ["b"]
