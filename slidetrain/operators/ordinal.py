@@ -2,14 +2,14 @@
 
 A DataFrame has no row order, yet windows, batches and the ordered split all
 depend on text order. ``dense_positions`` numbers rows by a lexicographic key
-(for example file, then line number): the rows are range-partitioned by it and
-sorted, each partition counts its own rows, and the counts of the partitions
-before give every partition its first position. One file with a third of all
-rows, or a file for every row, spread alike.
-
-Numbering that starts again for every file works in blocks instead (key, ``seq
-div block_rows``): each block ranks its rows, and running sums over the blocks of
-a file give every block its first position.
+(for example file, then line number) in two passes:
+
+1. rows are grouped into bounded blocks (key prefix, ``seq div block_rows``)
+   and ranked inside them, so no task holds more than a block, however skewed
+   a single file or key is;
+2. running sums over the sizes of the blocks give each block its first position.
+   They are taken in two levels, within and over range partitions, so a block for
+   every row, as with many one-line files, spreads as well.
 """
 
 from __future__ import annotations
@@ -17,13 +17,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slidetrain.session import materialize
 
 DEFAULT_BLOCK_ROWS = 1 << 16
-ROW_BITS = 33  # monotonically_increasing_id: the partition above these bits, the row within it below
 
 
 def block_of(seq_col: str, block_rows: int):
@@ -37,47 +36,42 @@ def dense_positions(df: DataFrame, key_cols: Sequence[str], seq_col: str,
 
     Rows must be unique in (key_cols, seq_col) and seq_col must be integral.
     With ``restart_cols`` (a prefix of ``key_cols``) numbering restarts at 0
-    for every distinct value of those columns. The ordered rows are checkpointed,
-    so what made them runs a single time.
+    for every distinct value of those columns.
+
+    The ranked rows are needed twice (block sizes and the final join), so they are
+    checkpointed once to the shared checkpoint folder; what made them runs a single
+    time and the checkpoint keeps the block partitioning, so the join shuffles only
+    the small offsets table.
     """
     if block_rows < 1:
         raise ValueError("block_rows must be at least 1")
     keys, restart = list(key_cols), list(restart_cols)
     if restart != keys[:len(restart)]:
         raise ValueError("restart_cols must be a prefix of key_cols")
-    return _restarting(df, keys, seq_col, pos_col, restart, block_rows) if restart else _overall(df, [*keys, seq_col], pos_col)
-
-
-def _before_part(sums: DataFrame, part: Column) -> Column:
-    """For a partition number: the total of all partitions before it, from ``sums`` (partition, total)."""
-    totals = dict(map(tuple, sums.collect()))  # one number per partition
-    before = [0, *accumulate(totals.get(number, 0) for number in range(max(totals, default=0)))]
-    return F.element_at(F.lit(before).cast("array<bigint>"), (part + 1).cast("int"))
-
-
-def _overall(df: DataFrame, order: list[str], pos_col: str) -> DataFrame:
-    rows = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order)
-                       .withColumn("_id", F.monotonically_increasing_id()))
-    part = F.shiftright("_id", ROW_BITS)
-    first = _before_part(rows.groupBy(part).count(), part)
-    return rows.withColumn(pos_col, first + F.col("_id").bitwiseAND((1 << ROW_BITS) - 1)).drop("_id")
+    ranked = materialize(df.withColumn("_blk", block_of(seq_col, block_rows)).withColumn(
+        "_rn", F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(seq_col))))
+    # Block sizes come from the ranked rows themselves, reusing their partitioning.
+    sizes = ranked.groupBy(*keys, "_blk").agg(F.max("_rn").cast("bigint").alias("_cnt"))
+    if restart:
+        before = Window.partitionBy(*restart).orderBy(*keys, "_blk").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sizes.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    else:
+        offsets = running_sums(sizes, [*keys, "_blk"], "_cnt", "_off")
+    return (ranked.join(offsets.drop("_cnt"), [*keys, "_blk"])
+            .withColumn(pos_col, (F.col("_off") + F.col("_rn") - 1).cast("bigint"))
+            .drop("_blk", "_rn", "_off"))
 
 
 def running_sums(df: DataFrame, order_cols: Sequence[str], value_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the sum of the integers ``value_col`` over all rows before each row in the order of ``order_cols``."""
     rows = materialize(df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id()))
+    totals = dict(map(tuple, rows.groupBy("_part").agg(F.sum(value_col)).collect()))  # one number per partition
+    before = [0, *accumulate(totals.get(part, 0) for part in range(max(totals, default=0)))]
+    first = F.element_at(F.lit(before).cast("array<bigint>"), F.col("_part") + 1)
     earlier = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    first = _before_part(rows.groupBy("_part").agg(F.sum(value_col)), F.col("_part"))
     return rows.withColumn(out_col, first + F.coalesce(F.sum(value_col).over(earlier), F.lit(0))).drop("_part")
 
 
-def _restarting(df: DataFrame, keys: list[str], seq_col: str, pos_col: str, restart: list[str], block_rows: int) -> DataFrame:
-    ranked = materialize(df.withColumn("_blk", block_of(seq_col, block_rows)).withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(seq_col))))
-    # Block sizes come from the ranked rows themselves, reusing their partitioning.
-    counts = ranked.groupBy(*keys, "_blk").agg(F.max("_rn").cast("bigint").alias("_cnt"))
-    before = Window.partitionBy(*restart).orderBy(*keys, "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_blk", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).cast("bigint").alias("_off"))
-    return (ranked.join(offsets, [*keys, "_blk"])
-            .withColumn(pos_col, (F.col("_off") + F.col("_rn") - 1).cast("bigint"))
-            .drop("_blk", "_rn", "_off"))
+def ranks(df: DataFrame, order_cols: Sequence[str], pos_col: str) -> DataFrame:
+    """Add ``pos_col``: each row's place from 0 in the order of ``order_cols``, which may be of any type but must be unique."""
+    return running_sums(df.withColumn("_one", F.lit(1)), order_cols, "_one", pos_col).drop("_one")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slidetrain.operators.batches import assign_batches, batch_summary
 from slidetrain.operators.embed import embed_tokens
-from slidetrain.operators.ordinal import dense_positions
+from slidetrain.operators.ordinal import dense_positions, ranks
 from slidetrain.operators.windows import sliding_windows
 from slidetrain.session import read_table
 from slidetrain.sources.embeddings import embedding_lookup
@@ -128,7 +128,7 @@ def sample_quality_by_file(token_lines: DataFrame, lookup: DataFrame, window_siz
     bad = (F.array_max("context") + F.col("target") > 0).cast("bigint")
     files = (windows.groupBy("file").agg(F.count(F.lit(1)).alias("windows"), F.sum(bad).alias("unknown_windows"))
              .withColumn("share", F.col("unknown_windows") / F.col("windows")).withColumn("_clean", -F.col("share")))
-    return dense_positions(files, ["_clean"], "file", pos_col="_r").select(
+    return ranks(files, ["_clean", "file"], "_r").select(
         "file", "windows", "unknown_windows", "share", (F.col("_r") + 1).alias("rank"))
 
 
