@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from math import ceil, log
+from math import ceil, erf, exp, log, pi, sqrt
 
 import numpy as np
 import pandas as pd
@@ -17,13 +17,19 @@ BUCKET_ROWS = 500
 MISS = 0.03
 
 
-def hash_shape(rows: int, near: float = 0.80, far: float = 0.45) -> tuple[int, int]:
+def meeting_chance(cosine: float) -> float:
+    """How likely one projection of WIDTH puts two unit vectors of this cosine into the same step."""
+    steps = WIDTH / sqrt(2 - 2 * min(cosine, 0.9999))
+    return erf(steps / sqrt(2)) - sqrt(2 / pi) / steps * (1 - exp(-steps ** 2 / 2))
+
+
+def hash_shape(rows: int, least_cosine: float = 0.9) -> tuple[int, int]:
     """Projections per table and number of tables for ``rows`` vectors.
 
-    ``near`` and ``far`` are the chances that one projection of WIDTH puts two
-    unit vectors of cosine 0.9, or unrelated ones, into the same step. Tables
-    are added until a pair at cosine 0.9 is missed with chance MISS at most.
+    Projections are added until unrelated vectors fill small buckets, and tables until
+    a pair at ``least_cosine`` is missed with chance MISS at most.
     """
+    near, far = meeting_chance(least_cosine), meeting_chance(0)
     projections = max(1, ceil(log(max(2.0, rows / BUCKET_ROWS)) / -log(far)))
     return projections, ceil(log(MISS) / log(1 - near ** projections))
 
@@ -41,7 +47,7 @@ def near_embeddings(vectors: DataFrame, least_cosine: float = 0.9, seed: int = 5
     sound = F.expr("embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < "
                    "double('Infinity')) AND exists(embedding, x -> x <> 0)")
     classes = materialize(vectors.where(sound).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")))
-    projections, tables = hash_shape(classes.count())
+    projections, tables = hash_shape(classes.count(), least_cosine)
 
     def codes(batches):
         for batch in batches:

@@ -39,8 +39,9 @@ def codewords(languages: int, seed: int = 7) -> np.ndarray:
 def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, rounds: int = 400) -> dict:
     """Fit one binary classifier per bit of the codewords on at most ``per_language`` texts of each language.
 
-    The sample is drawn by a hash of doc_id, so reruns agree. Rows whose text or
-    lang is null are not used. Without any labelled row the model knows no language.
+    The sample is drawn by a hash of doc_id, so reruns agree, and texts are read only
+    once it is known; of rows that share doc_id and lang one is used. Rows whose text
+    or lang is null are not used. Without any labelled row the model knows no language.
     """
     ship_package(docs.sparkSession)
 
@@ -49,9 +50,13 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, roun
         return pd.Series([ngram_profile(text).tobytes() for text in texts])
 
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang", "text")
-              .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_language)
-              .select("lang", profile("text").alias("profile")).toPandas())
+    labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL")
+    # At most per_language ids of each language.
+    chosen = F.broadcast(labelled.select("doc_id", "lang").withColumn("_rank", F.row_number().over(order))
+                         .where(F.col("_rank") <= per_language).select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang")).distinct())
+    sample = (labelled.select("doc_id", "lang", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("lang") == F.col("_lang")))
+              .select("doc_id", "lang", profile("text").alias("profile")).groupBy("doc_id", "lang").agg(F.min("profile").alias("profile"))
+              .orderBy("lang", F.xxhash64("doc_id"), "doc_id").toPandas())
     names = sorted(sample["lang"].unique())
     if not names:
         return {"names": [], "codes": np.zeros((0, 0)), "weights": np.zeros((FEATURES, 0)), "bias": np.zeros(0)}
