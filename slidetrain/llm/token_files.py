@@ -12,7 +12,8 @@ from slidetrain.llm.tokenizing import token_ids, tokenizer_path
 from slidetrain.session import read_table, run_dir, ship_package
 
 # The four value lengths that each control byte stands for, lowest two bits first.
-LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
+PLACES = np.arange(4, dtype=np.uint8)
 
 ROWS = "part long, doc_id long, first long, n long, control binary, data binary"
 TOKENIZED_ROWS = 1000
@@ -21,18 +22,18 @@ TOKENIZED_ROWS = 1000
 def encode_values(values: np.ndarray) -> tuple[bytes, bytes]:
     """(control, data): two bits of length for each value, and its bytes without leading zeros."""
     values = values.astype("<u4")
-    sizes = 1 + (values > 0xFF) + (values > 0xFFFF) + (values > 0xFFFFFF)
+    longer = sum((values > most).view(np.uint8) for most in (0xFF, 0xFFFF, 0xFFFFFF))
     codes = np.zeros((len(values) + 3) // 4 * 4, dtype=np.uint8)
-    codes[:len(values)] = sizes - 1
-    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1).astype(np.uint8)
-    return control.tobytes(), values.view(np.uint8).reshape(-1, 4)[np.arange(4) < sizes[:, None]].tobytes()
+    codes[:len(values)] = longer
+    control = codes[::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
+    return control.tobytes(), values.view(np.uint8).reshape(-1, 4)[PLACES <= longer[:, None]].tobytes()
 
 
 def decode_values(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The ``count`` values of ``encode_values``."""
     sizes = LENGTHS[np.frombuffer(control, dtype=np.uint8)].ravel()[:count]
     whole = np.zeros((count, 4), dtype=np.uint8)
-    whole[np.arange(4) < sizes[:, None]] = np.frombuffer(data, dtype=np.uint8)
+    whole[PLACES < sizes[:, None]] = np.frombuffer(data, dtype=np.uint8)
     return whole.view("<u4").ravel()
 
 
@@ -81,7 +82,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     unranked = "doc_id long, n long, control binary, data binary"
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(tokenize, unranked)
-     .write.parquet(f"{path}/unranked"))
+     .write.option("compression", "zstd").parquet(f"{path}/unranked"))
     rows = docs.sparkSession.read.schema(unranked).parquet(f"{path}/unranked")
     # One row per id of the vocabulary at most.
     ranks = (rows.select("n", "control", "data").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
@@ -89,7 +90,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     rank_of = np.zeros(int(ranks.max(initial=0)) + 1, dtype="<u4")
     rank_of[ranks] = np.arange(len(ranks))
     docs.sparkSession.createDataFrame(list(enumerate(ranks.tolist())), "rank long, id long").write.parquet(f"{path}/ranks")
-    rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(rank, ROWS).write.parquet(f"{path}/ids")
+    rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(rank, ROWS).write.option("compression", "zstd").parquet(f"{path}/ids")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -32,7 +32,7 @@ LATIN_WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 
 def _byte_kinds() -> np.ndarray:
     """The kind of each UTF-8 byte in lower-cased Latin text; RARE where one byte can't tell."""
-    kinds = np.full(256, MARK)
+    kinds = np.full(256, MARK, dtype=np.uint8)
     kinds[list(b" \t\n\x0b\x0c\r")] = SPACE
     kinds[0x1C:0x20] = RARE
     kinds[ord("0"):ord("9") + 1] = DIGIT
@@ -79,7 +79,7 @@ def _latin_words(text: str) -> str | None:
     text = text.lower()
     data = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
     kinds = KINDS[data]
-    if (kinds == RARE).any() or "×" in text or "÷" in text:
+    if kinds.max(initial=0) == RARE or "×" in text or "÷" in text:
         return None
     if "'" in text and SHORT_FORMS.search(text):
         return " ".join(LATIN_WORDS.findall(text)) + " "
