@@ -28,6 +28,7 @@ from slidetrain.sources.train_logs import training_history
 from slidetrain.streaming.batches import read_batches, write_batch
 
 LINE_KEY = ["file", "line_no"]
+STATE_PARTITIONS = "8"
 VALID_ROWS = "file string, line_no bigint, token_id int"
 FILE_ROWS = "file string, tokens bigint"
 WINDOW_ROWS = "file string, start bigint, features array<double>, label array<double>"
@@ -37,7 +38,15 @@ def _start(stream: DataFrame, fn, checkpoint: str, trigger_available_now: bool =
     writer = stream.writeStream.foreachBatch(fn).outputMode(mode).option("checkpointLocation", checkpoint)
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    # Every batch commits each partition of the state, and a query keeps their number for good: Spark's many shuffle
+    # partitions would cost small streams most of their time. The query copies the settings as it starts.
+    conf = stream.sparkSession.conf
+    partitions = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", conf.get("spark.slidetrain.statePartitions", STATE_PARTITIONS))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 def _new_keys(batch: DataFrame, earlier: DataFrame, keys) -> DataFrame:
