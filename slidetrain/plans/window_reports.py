@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slidetrain.operators.batches import assign_batches, batch_summary
@@ -43,7 +43,6 @@ def top_targets(windows: DataFrame, k: int = 20) -> DataFrame:
     counts = windows.groupBy("target").agg(F.count(F.lit(1)).alias("windows"))
     total = counts.agg(F.sum("windows").alias("_total"))
     top = counts.orderBy(F.col("windows").desc(), F.col("target").asc()).limit(k)
-    from pyspark.sql import Window
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("windows").desc(), F.col("target").asc())))
     return (ranked.crossJoin(F.broadcast(total))
@@ -65,6 +64,8 @@ def window_size_sweep(tokens: DataFrame, sizes=(1, 2, 3, 4, 6, 8)) -> DataFrame:
     window at p is the first w ids of the id run starting at p plus id p+w, so
     the sequence is shuffled once. The last few positions, too close to the end
     for the largest window, come from a tail of at most ``max(sizes)`` tokens.
+    Runs in order stand next to those they share most ids with, so how many ids
+    neighbours share tells for every size at once which windows are new.
     """
     top = max(sizes)
     toks = tokens.select("pos", "token_id")
@@ -75,23 +76,28 @@ def window_size_sweep(tokens: DataFrame, sizes=(1, 2, 3, 4, 6, 8)) -> DataFrame:
             .select(F.posexplode(F.col("t")).alias("i", "e"), F.col("t"))
             .select(F.col("e.pos").alias("pos"),
                     F.transform(F.slice("t", F.col("i") + 1, top + 1), lambda x: x["token_id"]).alias("ids")))
-    seqs = full.unionByName(tail)
-    per_size = seqs.select(F.explode(F.array(*[F.lit(w) for w in sizes])).alias("w"), "ids")
-    per_size = per_size.where(F.size("ids") >= F.col("w") + 1).select(
-        "w", F.slice("ids", F.lit(1), F.col("w")).alias("ctx"),
-        F.element_at("ids", F.col("w") + 1).alias("tgt"))
-    pairs = per_size.groupBy("w", "ctx", "tgt").agg(F.count(F.lit(1)).alias("c"))
-    stats = pairs.groupBy("w").agg(
-        F.sum("c").cast("bigint").alias("windows"), F.count(F.lit(1)).alias("distinct_pairs"),
-        F.sum(F.when(F.col("c") == 1, 1).otherwise(0)).cast("bigint").alias("singleton_pairs"))
-    contexts = pairs.select("w", "ctx").distinct().groupBy("w").agg(F.count(F.lit(1)).alias("distinct_contexts"))
-    all_sizes = tokens.sparkSession.createDataFrame([(int(w),) for w in sizes], "w int")
-    return (all_sizes.join(stats, "w", "left").join(contexts, "w", "left")
-            .select(F.col("w").cast("int"),
-                    F.coalesce("windows", F.lit(0)).cast("bigint").alias("windows"),
-                    F.coalesce("distinct_contexts", F.lit(0)).cast("bigint").alias("distinct_contexts"),
-                    F.coalesce("distinct_pairs", F.lit(0)).cast("bigint").alias("distinct_pairs"),
-                    F.coalesce("singleton_pairs", F.lit(0)).cast("bigint").alias("singleton_pairs")))
+    runs = full.unionByName(tail).where(F.size("ids") > 1).groupBy("ids").agg(F.count(F.lit(1)).alias("n"))
+    near = Window.partitionBy(F.col("ids")[0], F.col("ids")[1]).orderBy("ids")
+    unlike = F.array_position(F.zip_with(F.lag("ids").over(near), "ids", lambda a, b: a.eqNullSafe(b)), False)
+    runs = runs.select("ids", "n", F.size("ids").alias("len"), F.coalesce(F.lag(F.size("ids")).over(near), F.lit(0)).alias("len_before"),
+                       F.coalesce(unlike - 1, F.lit(0)).alias("shared"))
+    runs = runs.withColumn("shared_after", F.coalesce(F.lead("shared").over(near), F.lit(0)))
+    sums = {}
+    for w in sizes:
+        reaches, new = F.col("len") > w, F.col("shared") <= w
+        sums[f"windows_{w}"] = F.sum(F.when(reaches, F.col("n")).otherwise(0))
+        sums[f"contexts_{w}"] = F.count_if(reaches & ((F.col("shared") < w) | (F.col("len_before") <= w)))
+        sums[f"pairs_{w}"] = F.count_if(reaches & new)
+        sums[f"singles_{w}"] = F.count_if(reaches & new & (F.col("shared_after") <= w) & (F.col("n") == 1))
+    # Contexts of one id are told apart by grouping, as neighbours are compared only where two ids are the same.
+    by_first = runs.groupBy(F.col("ids")[0].alias("first")).agg(*[total.alias(name) for name, total in sums.items()])
+    if 1 in sizes:
+        by_first = by_first.withColumn("contexts_1", F.lit(1))
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint")
+    rows = by_first.agg(F.array(*[F.struct(
+        F.lit(int(w)).alias("w"), total(f"windows_{w}").alias("windows"), total(f"contexts_{w}").alias("distinct_contexts"),
+        total(f"pairs_{w}").alias("distinct_pairs"), total(f"singles_{w}").alias("singleton_pairs")) for w in sizes]).alias("rows"))
+    return rows.select(F.inline("rows"))
 
 
 def approx_distinct_windows(windows: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -307,3 +307,18 @@ def test_dataset_stats(spark, tables):
     windows = max(tokens - 4, 0)
     row = prepare.run_dataset_stats(spark, tables).collect()[0]
     assert tuple(row) == (embeddings, tokens, windows, 4, 4, -(-windows // 1000))
+
+
+def test_window_sizes_compare_neighbouring_runs_once(spark):
+    from slidetrain.plans.window_reports import window_size_sweep
+    ids = [1, 2, 1, 2, 3, 1, 2, 1, 2, 3, 3, 3, 3, 1, 1, 2, 1]
+    tokens = spark.createDataFrame(list(enumerate(ids)), "pos bigint, token_id int")
+    sizes = (1, 2, 3, 5)
+    swept = window_size_sweep(tokens, sizes)
+    expected = []
+    for w in sizes:
+        pairs = [tuple(ids[p:p + w + 1]) for p in range(len(ids) - w)]
+        expected.append((w, len(pairs), len({p[:-1] for p in pairs}), len(set(pairs)), sum(pairs.count(p) == 1 for p in pairs)))
+    assert sorted(map(tuple, swept.collect())) == expected
+    # Rows aren't copied for each size before they are counted.
+    assert swept._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [ids")[0].count("Generate explode") == 0
