@@ -5,12 +5,16 @@ Each ``start_*`` function takes a streaming DataFrame (for example
 given checkpoint location, and returns it; the matching ``read_*`` function
 returns the job's table as it stands. Per-batch work runs in ``foreachBatch``
 on the executors; output lands in exactly-once batch tables (see ``batches``).
-Rows that arrive again are told from new ones by the keys in Spark's state store,
-so the work of a batch follows its own rows, and a restart repeats nothing.
+Token lines that arrive again are looked for in the earlier batches that held lines
+of the same stretch of the same file; embedding lines and packed samples by the keys in
+Spark's state store. So the work of a batch follows its own rows, and a restart repeats
+nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,26 +22,33 @@ from pyspark.sql.streaming import StreamingQuery
 from slidetrain.operators.batches import assign_batches
 from slidetrain.operators.embed import embed_tokens, embed_windows
 from slidetrain.operators.mlp import Mlp, score, squared_error
-from slidetrain.operators.ordinal import dense_positions, running_sums
+from slidetrain.operators.ordinal import DEFAULT_BLOCK_ROWS, block_of, dense_positions, running_sums
 from slidetrain.operators.windows import sliding_windows
 from slidetrain.plans.packed import decode_packed_samples
 from slidetrain.session import materialize
 from slidetrain.sources.embeddings import classify_embedding_lines
+from slidetrain.sources.lines import LINE_KEY, distinct_lines
 from slidetrain.sources.tokens import classify_token_lines
 from slidetrain.sources.train_logs import training_history
 from slidetrain.streaming.batches import read_batches, write_batch
 
-LINE_KEY = ["file", "line_no"]
 STATE_PARTITIONS = "8"
 VALID_ROWS = "file string, line_no bigint, token_id int"
 FILE_ROWS = "file string, tokens bigint"
 WINDOW_ROWS = "file string, start bigint, features array<double>, label array<double>"
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, trigger_available_now: bool = True, mode: str = "append") -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(fn).outputMode(mode).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, fn, checkpoint: str, trigger_available_now: bool = True, stateful: bool = False) -> StreamingQuery:
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # Streams plan without adaptive execution; what a batch does is ordinary batch work, of any size.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        fn(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(fn if stateful else run).option("checkpointLocation", checkpoint)
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
+    if not stateful:
+        return writer.start()
     # Every batch commits each partition of the state, and a query keeps their number for good: Spark's many shuffle
     # partitions would cost small streams most of their time. The query copies the settings as it starts.
     conf = stream.sparkSession.conf
@@ -53,23 +64,47 @@ def _new_keys(batch: DataFrame, earlier: DataFrame, keys) -> DataFrame:
     return batch.join(earlier.select(*keys).distinct(), list(keys), "left_anti")
 
 
+def _new_lines(batch: DataFrame, table: str, batch_id: int, kept: Sequence[str]) -> DataFrame:
+    """Each token line of ``batch`` once, without those that an earlier batch wrote to one of the tables ``kept``.
+
+    ``<table>/stretches`` has the stretches of each file that a batch held lines of, so
+    only batches that may hold the same lines are read again.
+    """
+    spark = batch.sparkSession
+    held = batch.select("file", block_of("line_no", DEFAULT_BLOCK_ROWS).alias("stretch")).distinct()
+    write_batch(held, f"{table}/stretches", batch_id)
+    stretches = read_batches(spark, f"{table}/stretches", "file string, stretch bigint")
+    own = stretches.where(F.col("batch") == batch_id).drop("batch")
+    earlier = [r["batch"] for r in stretches.where(F.col("batch") < batch_id).join(own, ["file", "stretch"], "left_semi")
+               .select("batch").distinct().collect()]
+    lines = batch.dropDuplicates([*LINE_KEY])
+    for name in kept if earlier else ():
+        before = read_batches(spark, f"{table}/{name}", "file string, line_no bigint").where(F.col("batch").isin(earlier))
+        lines = lines.join(before.select(*LINE_KEY), [*LINE_KEY], "left_anti")
+    return lines
+
+
 # ---- exactly-once ingest of token lines ------------------------------------
 
 TOKEN_ROWS = "file string, line_no bigint, line string, written_at timestamp, landed_at timestamp"
 
 
 def start_dedupe_token_lines(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Keep every (file, line_no) once in ``table``, with the number of copies that have arrived."""
-    merged = stream.groupBy(*LINE_KEY).agg(F.max(F.struct("landed_at", "written_at", "line")).alias("_r"), F.count(F.lit(1)).alias("copies"))
-    rows = merged.select(*LINE_KEY, "_r.line", "_r.written_at", "_r.landed_at", "copies")
-    return _start(rows, lambda batch, batch_id: write_batch(batch, table, batch_id), checkpoint, mode="update")
+    """Keep every (file, line_no) once in ``table``, with the number of copies that have arrived.
+
+    A batch merges its own copies of a line; the few lines that several batches held
+    are merged as the table is read.
+    """
+    return _start(stream, lambda batch, batch_id: write_batch(distinct_lines(
+        batch.select(*LINE_KEY, "landed_at", "written_at", "line"), copies_col="copies"), table, batch_id), checkpoint)
 
 
 def read_dedupe_token_lines(spark: SparkSession, table: str) -> DataFrame:
-    """Each line as it was last updated."""
+    """Each line as its newest copy has it, with all of its copies counted."""
     rows = read_batches(spark, table, TOKEN_ROWS + ", copies bigint")
-    newest = F.max(F.struct("batch", "line", "written_at", "landed_at", "copies")).alias("_r")
-    return rows.groupBy(*LINE_KEY).agg(newest).select(*LINE_KEY, "_r.line", "_r.written_at", "_r.landed_at", "_r.copies")
+    newest = F.max(F.struct("landed_at", "written_at", "line")).alias("_r")
+    return rows.groupBy(*LINE_KEY).agg(newest, F.sum("copies").alias("copies")).select(
+        *LINE_KEY, "_r.line", "_r.written_at", "_r.landed_at", "copies")
 
 
 # ---- the embedding lookup, merged as files land ----------------------------
@@ -93,7 +128,7 @@ def start_upsert_embedding_lookup(stream: DataFrame, table: str, checkpoint: str
         write_batch(new.join(before, "token_id", "left").select(
             "token_id", F.greatest("last", "_b.last").alias("last"),
             (F.col("lines") + F.coalesce("_b.lines", F.lit(0))).alias("lines")), f"{table}/lookup", batch_id)
-    return _start(stream.dropDuplicates(LINE_KEY), merge, checkpoint)
+    return _start(stream.dropDuplicates([*LINE_KEY]), merge, checkpoint, stateful=True)
 
 
 def read_embedding_lookup(spark: SparkSession, table: str) -> DataFrame:
@@ -112,9 +147,9 @@ def start_unknown_rate(stream: DataFrame, lookup: DataFrame, table: str, checkpo
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         known = lookup.select("token_id").distinct().withColumn("_known", F.lit(True))
-        write_batch(classify_token_lines(batch).where("valid").join(known, "token_id", "left").select(
+        write_batch(classify_token_lines(_new_lines(batch, table, batch_id, ["tokens"])).where("valid").join(known, "token_id", "left").select(
             *LINE_KEY, "landed_at", F.col("_known").isNull().alias("unknown")), f"{table}/tokens", batch_id)
-    return _start(stream.dropDuplicates(LINE_KEY), merge, checkpoint)
+    return _start(stream, merge, checkpoint)
 
 
 def read_unknown_rate(spark: SparkSession, table: str) -> DataFrame:
@@ -182,7 +217,9 @@ def _rebuild_files(batch: DataFrame, lookup: DataFrame, table: str, batch_id: in
     Only batches that held earlier parts of these files are read again.
     """
     spark = batch.sparkSession
-    classified = materialize(classify_token_lines(batch.select("file", "line_no", "line")))
+    new = _new_lines(batch.select("file", "line_no", "line"), table, batch_id, ["tokens", "quarantine"])
+    classified = materialize(classify_token_lines(new).select("file", "line_no", "token_id", "valid", "reason",
+                                                              F.when(~F.col("valid"), F.col("line")).alias("line")))
     write_batch(classified.where(~F.col("valid")).select(*LINE_KEY, "line", "reason"), f"{table}/quarantine", batch_id)
     valid = classified.where("valid").select(*LINE_KEY, "token_id")
     write_batch(valid, f"{table}/tokens", batch_id)
@@ -211,7 +248,7 @@ def _newest(spark: SparkSession, table: str, name: str, schema: str) -> DataFram
 def start_windows_per_file(stream: DataFrame, lookup: DataFrame, table: str, checkpoint: str,
                            window_size: int = 4, embedding_dim: int = 4) -> StreamingQuery:
     """Embedded windows of every file, rebuilt from all of its lines when more of them land."""
-    return _start(stream.dropDuplicates(LINE_KEY), lambda batch, batch_id: _rebuild_files(
+    return _start(stream, lambda batch, batch_id: _rebuild_files(
         batch, lookup, table, batch_id, window_size, embedding_dim), checkpoint)
 
 
@@ -326,7 +363,7 @@ def start_score_samples(stream: DataFrame, model: Mlp, table: str, checkpoint: s
         write_batch(decoded.where(~F.col("ok")).select(*key, "reason"), f"{table}/quarantine", batch_id)
         scored = score(decoded.where("ok").select(*key, "features", "label"), model).select(*key, "prediction", squared_error().alias("mse"))
         write_batch(scored, f"{table}/scored", batch_id)
-    return _start(stream.dropDuplicates(key), merge, checkpoint)
+    return _start(stream.dropDuplicates(key), merge, checkpoint, stateful=True)
 
 
 def read_scored_samples(spark: SparkSession, table: str) -> DataFrame:

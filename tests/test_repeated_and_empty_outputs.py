@@ -93,3 +93,18 @@ def test_lateness_within_one_batch(spark):
     out, landing = run_dir(spark, "hourly"), run_dir(spark, "landing")
     land(spark, rows, landing, lambda s: jobs.start_token_counts_hourly(s, out, f"{out}/checkpoint"))
     assert [r.file for r in jobs.read_dropped_files(spark, out).collect()] == ["b"]
+
+
+def test_lines_of_many_batches_are_merged_without_keeping_their_keys_in_memory(spark, lookup, tmp_path):
+    table, rate, landing = str(tmp_path / "merged"), str(tmp_path / "rate"), run_dir(spark, "landing")
+    for rows in (token_rows(range(4)), token_rows(range(2, 6), hours=1), token_rows([3], hours=2)):
+        spark.createDataFrame(rows, TOKENS).coalesce(1).write.mode("append").parquet(landing)
+        for start in (lambda s: jobs.start_dedupe_token_lines(s, table, f"{table}-checkpoint"),
+                      lambda s: jobs.start_unknown_rate(s, lookup, rate, f"{rate}-checkpoint")):
+            start(spark.readStream.schema(TOKENS).parquet(landing)).awaitTermination()
+    found = {r.line_no: (r.copies, r.landed_at.hour - NOON.hour) for r in jobs.read_dedupe_token_lines(spark, table).select(
+        "line_no", "copies", "landed_at").collect()}
+    assert {n: copies for n, (copies, _) in found.items()} == {0: 1, 1: 1, 2: 2, 3: 3, 4: 1, 5: 1}
+    assert found[3][1] - found[2][1] == found[2][1] - found[0][1] == 1
+    assert sum(r.tokens for r in jobs.read_unknown_rate(spark, rate).collect()) == 6
+    assert not list(tmp_path.glob("*-checkpoint/state/*"))
