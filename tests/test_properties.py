@@ -28,3 +28,10 @@ def test_dense_positions_match_sorted_order(spark, keys, block):
                  for r in dense_positions(df, ["file"], "line_no", block_rows=block).collect())
     order = sorted(keys, key=lambda k: (k[0].encode("utf-8"), k[1]))
     assert got == [(i, f, l) for i, (f, l) in enumerate(order)]
+
+
+def test_stored_rows_are_numbered_without_a_copy(spark):
+    from slidetrain.operators.ordinal import dense_positions
+    rows = spark.range(50).where("id % 3 > 0").withColumnRenamed("id", "at")
+    found = dense_positions(rows, [], "at", block_rows=8, stored=True).orderBy("at").collect()
+    assert [tuple(r) for r in found] == [(at, n) for n, at in enumerate(i for i in range(50) if i % 3)]
