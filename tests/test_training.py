@@ -1,11 +1,12 @@
 """Training: one shard equals a plain sequential loop; saved models score the same after reload."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from slidetrain.operators.mlp import Mlp, glorot_init, load_model, mean_squared_error, score
-from slidetrain.operators.train import AdamState, adam_epoch, fit_mlp
+from slidetrain.operators.train import AdamState, _whole_minibatches, adam_epoch, fit_mlp
 from slidetrain.plans import training
 
 
@@ -134,3 +135,17 @@ def test_tuning_saves_the_best_epoch(spark, tmp_path):
     spark.createDataFrame([("a.csv", 0, "1.0,2.0")], "file string, line_no bigint, line string").write.parquet(str(tmp_path / "short"))
     with pytest.raises(ValueError, match="empty"):
         training.tune_regressor(spark, str(tmp_path / "short"), str(tmp_path / "none"))
+
+
+def test_a_shard_is_read_in_bounded_pieces_with_the_same_result(spark):
+    rows = spark.range(103).selectExpr("id AS pos", "array(sin(id), cos(id)) AS features", "array(sin(id) * 2) AS label")
+    whole = fit_mlp(rows, glorot_init(2, 3, 1, seed=1), epochs=2, num_shards=2, minibatch_size=4)
+    sizes = [len(p) for p in _whole_minibatches(iter([pd.DataFrame({"a": range(n)}) for n in (10, 10, 1, 2)]), 4)]
+    assert sizes == [8, 12, 3]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        pieces = fit_mlp(rows, glorot_init(2, 3, 1, seed=1), epochs=2, num_shards=2, minibatch_size=4)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert np.allclose(whole.model.flat(), pieces.model.flat(), rtol=1e-12, atol=0)
+    assert [r["train_mse_after"] for r in pieces.epochs] == pytest.approx([r["train_mse_after"] for r in whole.epochs], rel=1e-12)
