@@ -31,10 +31,12 @@ def block_of(seq_col: str, block_rows: int):
 
 def dense_positions(df: DataFrame, key_cols: Sequence[str], seq_col: str,
                     pos_col: str = "pos", restart_cols: Sequence[str] = (),
-                    block_rows: int = DEFAULT_BLOCK_ROWS, stored: bool = False) -> DataFrame:
+                    block_rows: int = DEFAULT_BLOCK_ROWS, stored: bool = False, copies: bool = False) -> DataFrame:
     """Add ``pos_col``: the number of rows before each row in (key_cols, seq_col) order.
 
-    Rows must be unique in (key_cols, seq_col) and seq_col must be integral.
+    Rows must be unique in (key_cols, seq_col) and seq_col must be integral. Say
+    ``copies`` if rows may be there several times: one of each is kept and numbered. They
+    meet in the shuffle that the numbering needs anyway, sorted, so none is held in a hash table.
     With ``restart_cols`` (a prefix of ``key_cols``) numbering restarts at 0
     for every distinct value of those columns.
 
@@ -50,8 +52,13 @@ def dense_positions(df: DataFrame, key_cols: Sequence[str], seq_col: str,
     if restart != keys[:len(restart)]:
         raise ValueError("restart_cols must be a prefix of key_cols")
     blocks = df.withColumn("_blk", block_of(seq_col, block_rows))
-    ranked = blocks.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(seq_col)))
-    if stored:
+    in_block = Window.partitionBy(*keys, "_blk").orderBy(seq_col)
+    if copies:
+        ranked = blocks.withColumn("_rn", F.dense_rank().over(in_block)).withColumn("_before", F.lag(seq_col).over(in_block))
+        ranked = ranked.where(~F.col("_before").eqNullSafe(F.col(seq_col))).drop("_before")
+    else:
+        ranked = blocks.withColumn("_rn", F.row_number().over(in_block))
+    if stored and not copies:
         sizes = blocks.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_cnt"))
     else:
         ranked = materialize(ranked)

@@ -25,50 +25,41 @@ from slidetrain.functions.binary import pack_doubles
 from slidetrain.functions.numfmt import plain_csv_line
 from slidetrain.operators.batches import assign_batches, check_batch_size, dataset_stats, stats_lines
 from slidetrain.operators.embed import embed_windows
-from slidetrain.operators.ordinal import DEFAULT_BLOCK_ROWS, dense_positions
+from slidetrain.operators.ordinal import DEFAULT_BLOCK_ROWS
 from slidetrain.plans.refresh import refresh_samples, write_index
 from slidetrain.plans.samples import make_samples
 from slidetrain.session import read_table, run_dir, table_path
 from slidetrain.session import materialize as checkpointed
 from slidetrain.sources.embeddings import classify_embedding_lines, embedding_lookup, latest_embeddings
 from slidetrain.sources.lines import distinct_lines, read_line_table, unique_lines
-from slidetrain.sources.tokens import classify_token_lines
+from slidetrain.sources.tokens import classify_token_lines, parse_token_lines
 
 
 @dataclass
 class ParsedInputs:
-    """Both inputs parsed once: classified lines, ready for ordering and lookup."""
-    tokens: DataFrame       # file, line_no, token_id, reason, line (line only when malformed)
+    """Both inputs, ready for ordering and lookup."""
+    tokens: DataFrame       # pos, file, line_no, token_id of the valid lines
+    bad_tokens: DataFrame   # file, line_no, line, reason of the malformed ones
     embeddings: DataFrame   # file, line_no, token_id, embedding, reason, line (idem)
 
-    def valid_tokens(self) -> DataFrame:
-        return self.tokens.where(F.col("reason") == "ok").select("file", "line_no", "token_id")
-
     def valid_embeddings(self) -> DataFrame:
         return self.embeddings.where(F.col("reason") == "ok").select(
             "file", "line_no", "token_id", "embedding")
 
     def quarantine(self) -> DataFrame:
-        tok = self.tokens.where(F.col("reason") != "ok").select(
-            F.lit("token_lines").alias("input_table"), "file", "line_no", "line", "reason")
+        tok = self.bad_tokens.select(F.lit("token_lines").alias("input_table"), "file", "line_no", "line", "reason")
         emb = self.embeddings.where(F.col("reason") != "ok").select(
             F.lit("embedding_lines").alias("input_table"), "file", "line_no", "line", "reason")
         return tok.unionByName(emb)
 
 
-def parse_inputs(token_lines: DataFrame, embedding_lines: DataFrame,
-                 materialize: bool = True) -> ParsedInputs:
-    """Classify every distinct line of both inputs; checkpoint the result to cut lineage."""
-    tok = classify_token_lines(unique_lines(token_lines))
-    tok = tok.select("file", "line_no", "token_id", "reason",
-                     F.when(F.col("reason") != "ok", F.col("line")).alias("line"))
+def parse_inputs(token_lines: DataFrame, embedding_lines: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> ParsedInputs:
+    """Parse every distinct line of both inputs and store the result, the many token lines only as numbered ids."""
+    bad = classify_token_lines(token_lines).where(~F.col("valid")).select("file", "line_no", "line", "reason").distinct()
     emb = classify_embedding_lines(unique_lines(embedding_lines))
     emb = emb.select("file", "line_no", "token_id", "embedding", "reason",
                      F.when(F.col("reason") != "ok", F.col("line")).alias("line"))
-    if materialize:
-        tok = checkpointed(tok)
-        emb = checkpointed(emb)
-    return ParsedInputs(tok, emb)
+    return ParsedInputs(parse_token_lines(token_lines, block_rows=block_rows), checkpointed(bad), checkpointed(emb))
 
 
 def first_malformed(parsed: ParsedInputs):
@@ -78,7 +69,7 @@ def first_malformed(parsed: ParsedInputs):
 
 def stats_of(parsed: ParsedInputs, window_size: int, embedding_dim: int, batch_size: int) -> DataFrame:
     n_emb = parsed.valid_embeddings().agg(F.count(F.lit(1)).alias("n"))
-    n_tok = parsed.valid_tokens().agg(F.count(F.lit(1)).alias("n"))
+    n_tok = parsed.tokens.agg(F.count(F.lit(1)).alias("n"))
     return dataset_stats(n_emb, n_tok, window_size, embedding_dim, batch_size)
 
 
@@ -105,20 +96,19 @@ def prepare_samples(spark: SparkSession, token_path: str, embedding_path: str, o
         raise ValueError("window_size must be at least 1")
     token_lines = read_line_table(spark, token_path, input_format)
     embedding_lines = read_line_table(spark, embedding_path, input_format)
-    parsed = parse_inputs(token_lines, embedding_lines)
+    parsed = parse_inputs(token_lines, embedding_lines, block_rows)
     if not quarantine:
         bad = first_malformed(parsed)
         if bad is not None:
             raise ValueError(f"malformed line in {bad['input_table']}: {bad['file']}:{bad['line_no']} "
                              f"({bad['reason']}); no output was written")
-    tokens = dense_positions(parsed.valid_tokens(), ["file"], "line_no", block_rows=block_rows)
     lookup = latest_embeddings(parsed.valid_embeddings())
-    samples = make_samples(tokens, lookup, window_size, embedding_dim, batch_size,
+    samples = make_samples(parsed.tokens, lookup, window_size, embedding_dim, batch_size,
                            block_rows=block_rows)
     out = output_path.rstrip("/")
     _write_batches(samples, out)
     if keep_index:
-        write_index(tokens.select("pos", "token_id"), lookup, out, window_size, batch_size)
+        write_index(parsed.tokens.select("pos", "token_id"), lookup, out, window_size, batch_size)
     stats = stats_of(parsed, window_size, embedding_dim, batch_size)
     write_stats(stats, f"{out}/_stats")
     if quarantine:
@@ -182,9 +172,7 @@ def _paths(tables_dir: str):
 def _embedded(spark: SparkSession, tables_dir: str, with_unknown=False) -> DataFrame:
     token_lines = read_table(spark, tables_dir, "token_lines")
     embedding_lines = read_table(spark, tables_dir, "embedding_lines")
-    parsed = parse_inputs(token_lines, embedding_lines, materialize=False)
-    tokens = dense_positions(parsed.valid_tokens(), ["file"], "line_no")
-    return embed_windows(tokens.select("pos", "token_id"), latest_embeddings(parsed.valid_embeddings()), 4, 4)
+    return embed_windows(parse_token_lines(token_lines).select("pos", "token_id"), embedding_lookup(embedding_lines), 4, 4)
 
 
 def run_prepare_samples(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from slidetrain.operators.batches import assign_batches, batch_summary
 from slidetrain.operators.embed import embed_tokens
-from slidetrain.operators.ordinal import dense_positions, ranks
+from slidetrain.operators.ordinal import ranks
 from slidetrain.operators.windows import sliding_windows
 from slidetrain.session import read_table
 from slidetrain.sources.embeddings import embedding_lookup
-from slidetrain.sources.tokens import parse_token_lines, valid_token_lines
+from slidetrain.sources.tokens import number_tokens, parse_token_lines
 
 
 def bigram_counts(tokens: DataFrame) -> DataFrame:
@@ -120,15 +120,14 @@ def sample_windows(windows: DataFrame, fraction: float = 0.01, seed: int = 12345
 
 def windows_per_file(token_lines: DataFrame, window_size: int = 4) -> DataFrame:
     """Windows inside each file only: (file, start, context, target)."""
-    valid = valid_token_lines(token_lines)
-    numbered = dense_positions(valid, ["file"], "line_no", pos_col="k", restart_cols=["file"])
+    numbered = number_tokens(token_lines, pos_col="k", restart_cols=["file"])
     return sliding_windows(numbered.select("file", "k", "token_id"), window_size, pos_col="k",
                            group_cols=["file"], out_pos="start")
 
 
 def sample_quality_by_file(token_lines: DataFrame, lookup: DataFrame, window_size: int = 4) -> DataFrame:
     """Per file, how many of its windows hold a token without a vector; the file with the largest share ranks first."""
-    tokens = dense_positions(valid_token_lines(token_lines), ["file"], "line_no", pos_col="k", restart_cols=["file"])
+    tokens = number_tokens(token_lines, pos_col="k", restart_cols=["file"])
     known = embed_tokens(tokens.select("file", "k", "token_id"), lookup, pos_col="k")
     windows = sliding_windows(known, window_size, pos_col="k", value_col="unknown", group_cols=["file"])
     bad = (F.array_max("context") + F.col("target") > 0).cast("bigint")
