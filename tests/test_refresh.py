@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir, duck_for, rows_of
 from slidetrain.plans import prepare
@@ -47,3 +48,20 @@ def test_store_equals_a_full_run(spark, tmp_path):
     assert refresh_samples(spark, store, lookup, 2, 2).count() == 0
     assert refresh_samples(spark, store, embedding_lookup(table), 2, 2).count() > 0
     assert rows_of(prepare.read_samples(spark, store).collect()) == rows_of(prepare.read_samples(spark, full).collect())
+
+
+def test_refresh_stores_samples_in_little_room(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("'t.tsv' AS file", "id AS line_no", "concat('w\t', id % 50, '\t1') AS line")
+    rows.write.parquet(str(tmp_path / "tokens"))
+    vectors = spark.range(50).selectExpr("'v.tsv' AS file", "id AS line_no", "concat(id, '\t[', id, '.5, 1.0, 2.0, 3.0]') AS line")
+    vectors.write.parquet(str(tmp_path / "vectors"))
+    prepare.prepare_samples(spark, str(tmp_path / "tokens"), str(tmp_path / "vectors"), str(tmp_path / "out"), keep_index=True)
+    newer = embedding_lookup(vectors.withColumn("line", F.replace("line", F.lit("3.0"), F.lit("4.0"))))
+
+    def stored():
+        return {path: os.path.getsize(path) for folder, _, names in os.walk(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+                for path in (os.path.join(folder, name) for name in names)}
+
+    before = stored()
+    assert refresh_samples(spark, str(tmp_path / "out"), newer).count() == 19_996
+    assert sum(size for path, size in stored().items() if path not in before) < 19_996 * 20 * 8  # the plain numbers of all samples
