@@ -28,7 +28,7 @@ from slidetrain.plans.packed import decode_packed_samples
 from slidetrain.session import materialize
 from slidetrain.sources.embeddings import classify_embedding_lines
 from slidetrain.sources.lines import LINE_KEY, distinct_lines
-from slidetrain.sources.tokens import classify_token_lines
+from slidetrain.sources.tokens import classify_token_lines, valid_token_id
 from slidetrain.sources.train_logs import training_history
 from slidetrain.streaming.batches import read_batches, write_batch
 
@@ -162,6 +162,13 @@ def read_unknown_rate(spark: SparkSession, table: str) -> DataFrame:
 
 # ---- valid tokens per hour of writing time, late files dropped --------------
 
+def _tokens_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The valid tokens on ``lines`` of ``files``, in the tasks that read the lines."""
+    ids = lines.select(*LINE_KEY, "written_at", valid_token_id("line").alias("token_id")).where("token_id IS NOT NULL")
+    # Left to itself, Spark may send all tokens to the one task that holds the names of the files.
+    return ids.join(F.broadcast(files), "file")
+
+
 def start_token_counts_hourly(stream: DataFrame, table: str, checkpoint: str,
                               max_lateness_seconds: int = 7200) -> StreamingQuery:
     """Count valid tokens per written_at hour; drop files written over 2 h before the newest seen.
@@ -186,9 +193,7 @@ def start_token_counts_hourly(stream: DataFrame, table: str, checkpoint: str,
         marked = materialize(marked)
         write_batch(marked, f"{table}/files", batch_id)
         counted = marked.where(~F.col("late")).select("file")
-        tokens = classify_token_lines(batch.select("file", "line_no", "line", "written_at").distinct()
-                                      .join(counted, "file")).where("valid")
-        per_hour = (tokens.groupBy(F.date_trunc("hour", "written_at").alias("window_start"), "file", "token_id")
+        per_hour = (_tokens_of(batch, counted).distinct().groupBy(F.date_trunc("hour", "written_at").alias("window_start"), "file", "token_id")
                     .agg(F.count(F.lit(1)).alias("tokens")))
         write_batch(per_hour, f"{table}/counts", batch_id)
     return _start(stream, merge, checkpoint)

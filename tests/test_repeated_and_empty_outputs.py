@@ -3,12 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from slidetrain.plans.models import read_models, save_models
 from slidetrain.plans.prepare import prepare_samples, read_samples, write_sample_batches
 from slidetrain.plans.training import save_fit
 from slidetrain.operators.mlp import glorot_init
-from slidetrain.session import run_dir
+from slidetrain.session import materialize, run_dir
 from slidetrain.streaming import jobs
 
 TOKENS = "file string, line_no bigint, line string, written_at timestamp, landed_at timestamp"
@@ -108,3 +109,12 @@ def test_lines_of_many_batches_are_merged_without_keeping_their_keys_in_memory(s
     assert found[3][1] - found[2][1] == found[2][1] - found[0][1] == 1
     assert sum(r.tokens for r in jobs.read_unknown_rate(spark, rate).collect()) == 6
     assert not list(tmp_path.glob("*-checkpoint/state/*"))
+
+
+def test_tokens_stay_in_the_tasks_that_read_them(spark):
+    lines = spark.range(80).selectExpr("'a' file", "id line_no", "concat('w\t', id % 7, '\t1') line", "timestamp'2026-01-01' written_at").repartition(7)
+    # One name, which Spark takes for many.
+    files = materialize(spark.range(3_000_000).where("id = 0").select(F.lit("a").alias("file")).coalesce(1))
+    tokens = jobs._tokens_of(lines, files)
+    assert tokens.count() == 80
+    assert tokens.rdd.getNumPartitions() == 7
