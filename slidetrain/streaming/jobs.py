@@ -147,7 +147,9 @@ def start_unknown_rate(stream: DataFrame, lookup: DataFrame, table: str, checkpo
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         known = lookup.select("token_id").distinct().withColumn("_known", F.lit(True))
-        write_batch(classify_token_lines(_new_lines(batch, table, batch_id, ["tokens"])).where("valid").join(known, "token_id", "left").select(
+        # Copies are merged after parsing, when a line is but a few numbers.
+        ids = batch.select(*LINE_KEY, "landed_at", valid_token_id("line").alias("token_id")).where("token_id IS NOT NULL")
+        write_batch(_new_lines(ids, table, batch_id, ["tokens"]).join(known, "token_id", "left").select(
             *LINE_KEY, "landed_at", F.col("_known").isNull().alias("unknown")), f"{table}/tokens", batch_id)
     return _start(stream, merge, checkpoint)
 

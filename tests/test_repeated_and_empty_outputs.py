@@ -118,3 +118,12 @@ def test_tokens_stay_in_the_tasks_that_read_them(spark):
     tokens = jobs._tokens_of(lines, files)
     assert tokens.count() == 80
     assert tokens.rdd.getNumPartitions() == 7
+
+
+def test_unknown_rate_merges_parsed_lines(spark, lookup, tmp_path, monkeypatch):
+    landing, out, merged, new_lines = str(tmp_path / "landing"), str(tmp_path / "out"), [], jobs._new_lines
+    monkeypatch.setattr(jobs, "_new_lines", lambda ids, *rest: (merged.append(ids.columns), new_lines(ids, *rest))[1])
+    for part in ([4, 5, 6], [4, 4, 7]):
+        land(spark, token_rows(part), landing, lambda s: jobs.start_unknown_rate(s, lookup, out, f"{out}/checkpoint"))
+    assert merged == [["file", "line_no", "landed_at", "token_id"]] * 2
+    assert [tuple(r)[1:] for r in jobs.read_unknown_rate(spark, out).collect()] == [(4, 2, 0.5)]
